@@ -60,3 +60,20 @@ def local_iso(c, zone: str) -> Column:
     mm = F.lpad(((mag % 3600) / 60).cast("int").cast("string"), 2, "0")
     text = F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), sign, hh, F.lit(":"), mm)
     return F.when(ts.isNotNull(), text)
+
+
+EXACT = "decimal(24,6)"
+
+
+def exact(c) -> Column:
+    """A double measure held as a decimal so that sums and means are exact before rounding.
+
+    Source measures carry a few decimals (cents, grams); summing them as doubles makes the
+    last digit depend on the order of addition, which flips half-way roundings.
+    """
+    return col(c).cast(EXACT)
+
+
+def rounded(c, places: int) -> Column:
+    """Round half up and return a double."""
+    return F.round(col(c), places).cast("double")
