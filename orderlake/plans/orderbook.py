@@ -431,3 +431,18 @@ def run_change_log(spark: SparkSession, base: str) -> DataFrame:
 def run_history_profile(spark: SparkSession, base: str) -> DataFrame:
     tables = {n: _t(spark, base, n) for n in HISTORY_TABLES}
     return history_profile(tables, tables["attribute_versions"])
+
+
+def run_order_history_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Land the order, line and fee extracts in fresh history tables and read orders back."""
+    from orderlake.session import run_folder
+    from orderlake.sources.history import ingest_order_history, read_history
+    from orderlake.sources.tables import table_path
+    prepare(spark)
+    root = run_folder(spark, "order_history")
+    names = ("order_versions", "line_versions", "fee_versions")
+    results = ingest_order_history(spark, {n: table_path(base, n) for n in names}, root)
+    rejected = [r for r in results if not r.accepted]
+    if any(r.table == "order_versions" for r in rejected):
+        raise ValueError(f"order extract rejected: {rejected[0].problems}")
+    return read_history(spark, f"{root}/order_versions", "order_versions")

@@ -255,3 +255,7 @@ WITH t AS (
             FROM attribute_versions GROUP BY type, key)
 SELECT scope, total_rows, distinct_records, round(total_rows / distinct_records, 2) AS mean_versions FROM t
 """
+
+ORDER_HISTORY_INGEST = """
+SELECT *, coalesce(strftime(fulfillment_date, '%Y-%m'), 'none') AS fulfillment_month FROM order_versions
+"""

@@ -35,3 +35,24 @@ def con(base):
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, base, con, job, query):
     assert_same(job(spark, base), con, query)
+
+
+def test_history_ingest_round_trip(spark, base, con):
+    df = ob.run_order_history_ingest(spark, base)
+    assert_same(df, con, sql.ORDER_HISTORY_INGEST)
+
+
+def test_history_ingest_rejects_a_drifted_file(spark, base, tmp_path):
+    from orderlake.sources.history import ingest_order_history, read_history
+    from orderlake.sources.tables import read_table, table_path
+    # A made-up extract whose total is text instead of integer cents.
+    bad = read_table(spark, base, "fee_versions").withColumn("total_amount", ob.F.lit("x"))
+    bad_path = str(tmp_path / "fees_bad")
+    bad.write.parquet(bad_path)
+    root = str(tmp_path / "history")
+    res = ingest_order_history(spark, {"order_versions": table_path(base, "order_versions"),
+                                       "fee_versions": bad_path}, root)
+    assert [r.accepted for r in res] == [True, False]
+    ingest_order_history(spark, {"order_versions": table_path(base, "order_versions")}, root)
+    once = read_table(spark, base, "order_versions").count()
+    assert read_history(spark, root + "/order_versions", "order_versions").count() == 2 * once
