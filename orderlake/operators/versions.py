@@ -44,6 +44,17 @@ def latest_version(df: DataFrame, keys: Sequence[str] | str = "id",
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+def latest_of(df: DataFrame, cols: Sequence[str], keys: Sequence[str] | str = "id",
+              order_by: Sequence[str] = BY_SYNC) -> DataFrame:
+    """``latest_version`` over only the columns a job needs.
+
+    Projecting first keeps the scan to those columns (the tiebreak then uses ``cols`` in
+    the given order), so a two-column question never reads the whole history row.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return latest_version(df.select(*keys, *order_by, *[c for c in cols if c not in keys]), keys, order_by)
+
+
 def live_children(children: DataFrame, parents: DataFrame, fk: str = "order_id",
                   parent_key: str = "id", child_clock: str = "synced_at",
                   parent_clock: str = "updated_at", parent_cols: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import clean_enum, leading_number
 from orderlake.functions.values import json_text, sales_order_id
-from orderlake.operators.versions import BY_SYNC, BY_UPDATE, latest_attribute_rows, latest_version
+from orderlake.operators.versions import BY_SYNC, BY_UPDATE, latest_attribute_rows, latest_of
 from orderlake.session import prepare, run_folder
 from orderlake.sources.tables import read_table
 
@@ -31,6 +31,22 @@ DISPATCH_COLUMNS = ("order_id", "order_number", "customer_name", "state", "fulfi
                     "contact_name", "contact_email")
 
 
+# Order, customer and line columns each dispatch job reads (the scans are pruned to these).
+DISPATCH_ORDER_COLUMNS = ("order_number", "state", "fulfillment_date", "fulfillment_type", "customer_id",
+                          "contact_id", "contact_name", "contact_email", "location_name",
+                          "location_address_country_code", "location_address_region_code",
+                          "location_address_city", "location_address_postal_code",
+                          "location_address_line1", "location_address_line2", "location_address_line3",
+                          "internal_notes", "invoice_notes", "customer_notes")
+DISPATCH_CUSTOMER_COLUMNS = ("name", "billing_contact_name", "billing_contact_email")
+RUN_SHEET_ORDER_COLUMNS = ("order_number", "customer_id", "fulfillment_date", "location_name",
+                           "location_address_line1", "location_address_city",
+                           "location_address_postal_code", "customer_notes", "internal_notes")
+RUN_SHEET_LINE_COLUMNS = ("order_id", "product_name", "variant_name", "unit_quantity", "variant_unit")
+OUTBOUND_LINE_COLUMNS = ("order_id", "variant_sku", "product_name", "variant_name", "unit_quantity",
+                         "variant_unit")
+
+
 def order_links(attrs: DataFrame) -> DataFrame:
     """Each order's latest warehouse link row with its sales order id and whether it is valid."""
     rows = latest_attribute_rows(attrs, "order", LINK_KEY, BY_UPDATE)
@@ -67,20 +83,20 @@ def orders_due(orders: DataFrame, customers: DataFrame, attrs: DataFrame, as_of:
 
     A latest link that is soft-deleted, or has no id, makes the order due again.
     """
-    o = latest_version(orders, order_by=BY_UPDATE).filter(
+    o = latest_of(orders, DISPATCH_ORDER_COLUMNS, order_by=BY_UPDATE).filter(
         (clean_enum("state") == "confirmed")
         & F.col("fulfillment_date").between(F.lit(as_of), F.lit(as_of + dt.timedelta(days=1))))
     valid = order_links(attrs).filter("valid").select(F.col("order_id").alias("id"))
     o = o.join(valid, "id", "left_anti")
-    return enrich_order_contacts(o, latest_version(customers, order_by=BY_UPDATE), attrs)
+    return enrich_order_contacts(o, latest_of(customers, DISPATCH_CUSTOMER_COLUMNS, order_by=BY_UPDATE), attrs)
 
 
 def linked_orders(orders: DataFrame, customers: DataFrame, attrs: DataFrame) -> DataFrame:
     """Dispatch columns for every order that has ever had a warehouse link row."""
     ever = (attrs.filter((F.col("type") == "order") & (F.col("key") == LINK_KEY))
             .select(F.col("owner_id").alias("id")).distinct())
-    o = latest_version(orders, order_by=BY_UPDATE).join(ever, "id", "left_semi")
-    return enrich_order_contacts(o, latest_version(customers, order_by=BY_UPDATE), attrs)
+    o = latest_of(orders, DISPATCH_ORDER_COLUMNS, order_by=BY_UPDATE).join(ever, "id", "left_semi")
+    return enrich_order_contacts(o, latest_of(customers, DISPATCH_CUSTOMER_COLUMNS, order_by=BY_UPDATE), attrs)
 
 
 def run_sheet(orders: DataFrame, lines: DataFrame, customers: DataFrame, attrs: DataFrame,
@@ -90,15 +106,15 @@ def run_sheet(orders: DataFrame, lines: DataFrame, customers: DataFrame, attrs:
     Orders without lines keep one row; orders of excluded or missing customers go. Lines
     are not ghost-filtered.
     """
-    o = latest_version(orders, order_by=BY_SYNC).filter(
+    o = latest_of(orders, RUN_SHEET_ORDER_COLUMNS, order_by=BY_SYNC).filter(
         (F.col("fulfillment_date") == F.lit(day)) & F.col("customer_id").isNotNull())
     if excluded_customers:
         o = o.filter(~F.col("customer_id").isin(list(excluded_customers)))
-    c = latest_version(customers, order_by=BY_SYNC).select(F.col("id").alias("_cid"),
+    c = latest_of(customers, ["name"], order_by=BY_SYNC).select(F.col("id").alias("_cid"),
                                                            F.col("name").alias("customer_name"))
     pallet = latest_attribute_rows(attrs, "customer", PALLET_KEY, BY_UPDATE).select(
         F.col("owner_id").alias("_pid"), F.col("value").alias("pallet_status_raw"))
-    ln = latest_version(lines, order_by=BY_SYNC).select(
+    ln = latest_of(lines, RUN_SHEET_LINE_COLUMNS, order_by=BY_SYNC).select(
         F.col("order_id").alias("_oid"), F.col("id").alias("line_id"), "product_name", "variant_name",
         "unit_quantity", "variant_unit")
     j = (o.join(c, o["customer_id"] == c["_cid"], "left")
@@ -117,7 +133,7 @@ def outbound_orders(due: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     A bad or zero quantity ships as 1 and is flagged. Orders without an order number or
     without items are set aside.
     """
-    ln = latest_version(lines, order_by=BY_SYNC).join(
+    ln = latest_of(lines, OUTBOUND_LINE_COLUMNS, order_by=BY_SYNC).join(
         due.select(F.col("order_id").alias("_oid")), F.col("order_id") == F.col("_oid"), "left_semi")
     qty = leading_number("unit_quantity")
     bad = qty.isNull() | (qty == 0)

@@ -1,12 +1,15 @@
 """Reference SQL (DuckDB dialect) stating what the dispatch jobs return."""
 
+from orderlake.plans.dispatch import (DISPATCH_CUSTOMER_COLUMNS, DISPATCH_ORDER_COLUMNS,
+                                      OUTBOUND_LINE_COLUMNS, RUN_SHEET_LINE_COLUMNS,
+                                      RUN_SHEET_ORDER_COLUMNS)
 from orderlake.plans.orderbook_sql import _JSON, _ENUM, latest, latest_attr
 
 _UPD = ("updated_at", "synced_at")
 
 _BASE = f"""
-o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', _UPD)}),
-c AS (SELECT * FROM customer_versions QUALIFY {latest('customer_versions', _UPD)}),
+o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', _UPD, tiebreak=DISPATCH_ORDER_COLUMNS)}),
+c AS (SELECT * FROM customer_versions QUALIFY {latest('customer_versions', _UPD, tiebreak=DISPATCH_CUSTOMER_COLUMNS)}),
 p AS (SELECT owner_id, {_JSON.format(c='value')} AS pallet_status FROM attribute_versions
       WHERE type = 'customer' AND key = 'pallet-status' QUALIFY {latest_attr()}),
 lk AS (SELECT owner_id, deleted_at,
@@ -42,11 +45,11 @@ WHERE o.id IN (SELECT owner_id FROM attribute_versions WHERE type = 'order' AND
 """
 
 RUN_SHEET = f"""
-WITH o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions')}),
-c AS (SELECT * FROM customer_versions QUALIFY {latest('customer_versions')}),
+WITH o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', tiebreak=RUN_SHEET_ORDER_COLUMNS)}),
+c AS (SELECT * FROM customer_versions QUALIFY {latest('customer_versions', tiebreak=('name',))}),
 p AS (SELECT owner_id, value FROM attribute_versions
       WHERE type = 'customer' AND key = 'pallet-status' QUALIFY {latest_attr()}),
-l AS (SELECT * FROM line_versions QUALIFY {latest('line_versions')})
+l AS (SELECT * FROM line_versions QUALIFY {latest('line_versions', tiebreak=RUN_SHEET_LINE_COLUMNS)})
 SELECT o.id AS order_id, o.order_number, o.customer_id, c.name AS customer_name, o.fulfillment_date,
   o.location_name, o.location_address_line1, o.location_address_city, o.location_address_postal_code,
   o.customer_notes, o.internal_notes, p.value AS pallet_status_raw, l.id AS line_id, l.product_name,
@@ -58,7 +61,7 @@ WHERE o.fulfillment_date = DATE '2025-11-16' AND o.customer_id IS NOT NULL
 
 OUTBOUND_ORDERS = f"""
 WITH d AS ({ORDERS_DUE}),
-l AS (SELECT * FROM line_versions QUALIFY {latest('line_versions')}),
+l AS (SELECT * FROM line_versions QUALIFY {latest('line_versions', tiebreak=OUTBOUND_LINE_COLUMNS)}),
 q AS (SELECT l.*, TRY_CAST(regexp_extract(regexp_replace(unit_quantity, '^\\s+|\\s+$', '', 'g'),
         '^([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))', 1) AS DOUBLE) AS n FROM l
       WHERE order_id IN (SELECT order_id FROM d)),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import allowed, clean_enum, plain_number, strip_ws
 from orderlake.functions.values import (cents_to_money, json_text, json_true, local_iso,
                                         money_sum_to_double, sales_order_id)
-from orderlake.operators.versions import (BY_SYNC, BY_UPDATE, latest_attributes,
+from orderlake.operators.versions import (BY_SYNC, BY_UPDATE, latest_attributes, latest_of,
                                           latest_version, live_children, pivot_attributes)
 from orderlake.session import prepare
 from orderlake.sources.tables import read_table
@@ -56,9 +56,9 @@ def open_state(c: str = "state") -> F.Column:
 
 def _order_amounts(lines: DataFrame, fees: DataFrame, amount_cols: Sequence[str]) -> DataFrame:
     """Latest lines and latest fees stacked as one amount stream keyed by order id."""
-    ll = latest_version(lines).select(
+    ll = latest_of(lines, ["order_id", *amount_cols]).select(
         "order_id", "synced_at", F.lit("line").alias("kind"), *amount_cols)
-    ff = latest_version(fees).select(
+    ff = latest_of(fees, ["order_id", "total_amount"]).select(
         "order_id", F.lit(None).cast("timestamp").alias("synced_at"), F.lit("fee").alias("kind"),
         *[(F.col("total_amount") if c == "total_amount" else F.lit(0).cast("bigint")).alias(c)
           for c in amount_cols])
@@ -80,7 +80,7 @@ def monthly_totals(orders: DataFrame, lines: DataFrame, fees: DataFrame) -> Data
     Cancelled, draft and undated orders are left out. Lines and fees are summed per order
     before the monthly roll-up, so a fee is never counted once per line.
     """
-    o = (latest_version(orders)
+    o = (latest_of(orders, ["state", "fulfillment_date"])
          .filter(open_state() & F.col("fulfillment_date").isNotNull())
          .select(F.col("id").alias("order_id"), F.col("updated_at").alias("order_updated_at"),
                  month_of("fulfillment_date").alias("month")))
@@ -99,9 +99,9 @@ def monthly_totals(orders: DataFrame, lines: DataFrame, fees: DataFrame) -> Data
 
 def order_rollup(orders: DataFrame, lines: DataFrame, fees: DataFrame) -> DataFrame:
     """Per current order in any state: live line sums and fees against the header total."""
-    o = latest_version(orders).select(F.col("id").alias("order_id"),
-                                      F.col("updated_at").alias("order_updated_at"),
-                                      F.col("total_amount").alias("header_cents"))
+    o = latest_of(orders, ["total_amount"]).select(F.col("id").alias("order_id"),
+                                                   F.col("updated_at").alias("order_updated_at"),
+                                                   F.col("total_amount").alias("header_cents"))
     cols = ["subtotal_amount", "tax_amount", "total_amount"]
     j = _live_amounts(o, lines, fees, cols, how="left")
     line = F.col("kind") == "line"
@@ -122,9 +122,13 @@ def order_rollup(orders: DataFrame, lines: DataFrame, fees: DataFrame) -> DataFr
         cents_to_money("header_cents").alias("header_total"))
 
 
+MONTH_ORDER_COLUMNS = ("order_number", "state", "fulfillment_date", "total_amount", "location_name")
+LINE_TOTAL_COLUMNS = ("order_id", "total_amount")
+
+
 def _month_orders(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Orders (latest by content time) due in [first, last], not cancelled or draft."""
-    return (latest_version(orders, order_by=BY_UPDATE)
+    return (latest_of(orders, MONTH_ORDER_COLUMNS, order_by=BY_UPDATE)
             .filter(F.col("fulfillment_date").between(F.lit(first), F.lit(last)) & open_state())
             .select(F.col("id").alias("order_id"), "order_number",
                     F.col("location_name").alias("customer"),
@@ -134,6 +138,7 @@ def _month_orders(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame
 
 def _filtered_lines(lines: DataFrame, o: DataFrame) -> DataFrame:
     """Line rows synced at or after their order's latest edit, then newest per line id."""
+    lines = lines.select("id", *BY_SYNC, *LINE_TOTAL_COLUMNS)
     kept = lines.join(o.select(F.col("order_id").alias("_oid"), "order_updated_at"),
                       lines["order_id"] == F.col("_oid"))
     kept = kept.filter(F.col("synced_at") >= F.col("order_updated_at")).drop("_oid")
@@ -147,7 +152,7 @@ def ghost_audit(orders: DataFrame, lines: DataFrame, first: dt.date, last: dt.da
     comes first.
     """
     o = _month_orders(orders, first, last)
-    all_l = (latest_version(lines, order_by=BY_UPDATE).groupBy("order_id")
+    all_l = (latest_of(lines, LINE_TOTAL_COLUMNS, order_by=BY_UPDATE).groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("all_n"), F.sum("total_amount").alias("all_c")))
     filt = (_filtered_lines(lines, o).groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("f_n"), F.sum("total_amount").alias("f_c")))
@@ -211,7 +216,7 @@ LINE_OUTPUT = ("id", "order_id", "product_id", "variant_id", "product_name", "va
 
 def current_line_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Live order lines: newest version of each line, ghosts left out, typed."""
-    live = live_children(latest_version(lines), latest_version(orders))
+    live = live_children(latest_version(lines), latest_of(orders, []))
     return live.select(
         *LINE_OUTPUT, plain_number("unit_quantity").alias("unit_quantity"),
         *[cents_to_money(f"{m}_amount").alias(m)
@@ -242,10 +247,13 @@ def current_customers(customers: DataFrame, attrs: DataFrame,
     return pivot_attributes(latest_version(customers), attrs, "customer", keys)
 
 
+CONTACT_COLUMNS = ("customer_id", "contact_name", "contact_email")
+
+
 def current_contacts(orders: DataFrame) -> DataFrame:
     """Contacts rebuilt from the contact fields carried on order versions."""
     rows = orders.filter(F.col("contact_id").isNotNull())
-    return latest_version(rows, "contact_id").select(
+    return latest_of(rows, CONTACT_COLUMNS, "contact_id").select(
         "contact_id", "customer_id", "contact_name",
         F.lower(strip_ws("contact_email")).alias("contact_email"))
 
@@ -260,7 +268,7 @@ LOCATION_NAMES = ("location_name", "line1", "line2", "line3", "city", "region_co
 
 def distinct_locations(orders: DataFrame) -> DataFrame:
     """A delivery location table keyed by a hash of the address fields of current orders."""
-    o = latest_version(orders).select(
+    o = latest_of(orders, LOCATION_FIELDS).select(
         *[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in zip(LOCATION_FIELDS, LOCATION_NAMES)])
     g = o.groupBy(*LOCATION_NAMES).agg(F.count(F.lit(1)).alias("order_count"))
     key = F.sha2(F.concat_ws("|", *[F.col(n) for n in LOCATION_NAMES]), 256)
@@ -269,9 +277,9 @@ def distinct_locations(orders: DataFrame) -> DataFrame:
 
 def monthly_volume(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per fulfilment month: current orders, their distinct lines (ghosts included), ratio."""
-    o = (latest_version(orders).filter(F.col("fulfillment_date").isNotNull())
+    o = (latest_of(orders, ["fulfillment_date"]).filter(F.col("fulfillment_date").isNotNull())
          .select(F.col("id").alias("order_id"), month_of("fulfillment_date").alias("month")))
-    ln = latest_version(lines).select("order_id", F.col("id").alias("line_id"))
+    ln = latest_of(lines, ["order_id"]).select("order_id", F.col("id").alias("line_id"))
     per_order = (o.join(ln, "order_id", "left").groupBy("order_id", "month")
                  .agg(F.count("line_id").alias("n")))
     m = per_order.groupBy("month").agg(F.count(F.lit(1)).alias("orders"),
@@ -282,7 +290,7 @@ def monthly_volume(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def archive_split(orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Label current orders 'archive' (completed before ``cutoff``) or 'active'."""
-    o = latest_version(orders)
+    o = latest_of(orders, ["state", "completed_at"])
     archive = (clean_enum("state") == "complete") & (F.col("completed_at") < F.lit(cutoff))
     return o.select(F.col("id").alias("order_id"), "state", "completed_at",
                     F.when(archive, F.lit("archive")).otherwise(F.lit("active")).alias("segment"))

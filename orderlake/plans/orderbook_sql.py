@@ -4,13 +4,18 @@ Each constant is an independent formulation of one job over the landed tables,
 registered as views under their own names; the tests compare the Spark jobs with them.
 """
 
+from orderlake.plans.orderbook import (CONTACT_COLUMNS, LINE_TOTAL_COLUMNS, LOCATION_FIELDS,
+                                       MONTH_ORDER_COLUMNS)
 from orderlake.sources.tables import column_names
 
 
-def latest(table: str, clocks=("synced_at", "updated_at"), keys=("id",), alias: str = "") -> str:
-    """QUALIFY condition keeping the newest row per key; equal clocks fall to the other columns."""
+def latest(table: str, clocks=("synced_at", "updated_at"), keys=("id",), alias: str = "",
+           tiebreak=None) -> str:
+    """QUALIFY condition keeping the newest row per key; equal clocks fall to the other columns
+    (all of them in table order, or the ``tiebreak`` columns a job reads)."""
     p = f"{alias}." if alias else ""
-    rest = [c for c in column_names(table) if c not in set(clocks) | set(keys)]
+    rest = list(tiebreak) if tiebreak is not None else [
+        c for c in column_names(table) if c not in set(clocks) | set(keys)]
     order = ", ".join(f"{p}{c} DESC NULLS LAST" for c in list(clocks) + rest)
     part = ", ".join(p + k for k in keys)
     return f"row_number() OVER (PARTITION BY {part} ORDER BY {order}) = 1"
@@ -36,11 +41,11 @@ def _local(c: str) -> str:
 
 
 MONTHLY_TOTALS = f"""
-WITH lo AS (SELECT * FROM order_versions QUALIFY {latest('order_versions')}),
+WITH lo AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', tiebreak=('state', 'fulfillment_date'))}),
 o AS (SELECT id, updated_at, strftime(fulfillment_date, '%Y-%m') AS month FROM lo
       WHERE {_ENUM.format(c='state')} NOT IN ('cancelled', 'draft') AND fulfillment_date IS NOT NULL),
-ll AS (SELECT * FROM line_versions QUALIFY {latest('line_versions')}),
-lf AS (SELECT * FROM fee_versions QUALIFY {latest('fee_versions')}),
+ll AS (SELECT * FROM line_versions QUALIFY {latest('line_versions', tiebreak=LINE_TOTAL_COLUMNS)}),
+lf AS (SELECT * FROM fee_versions QUALIFY {latest('fee_versions', tiebreak=LINE_TOTAL_COLUMNS)}),
 li AS (SELECT o.id AS order_id, sum(ll.total_amount) AS c FROM ll JOIN o ON ll.order_id = o.id
        WHERE ll.synced_at >= o.updated_at GROUP BY 1),
 fe AS (SELECT o.id AS order_id, sum(lf.total_amount) AS c FROM lf JOIN o ON lf.order_id = o.id GROUP BY 1),
@@ -52,9 +57,10 @@ FROM po JOIN o ON po.order_id = o.id GROUP BY 1
 """
 
 ORDER_ROLLUP = f"""
-WITH o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions')}),
-ll AS (SELECT * FROM line_versions QUALIFY {latest('line_versions')}),
-lf AS (SELECT * FROM fee_versions QUALIFY {latest('fee_versions')}),
+WITH o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', tiebreak=('total_amount',))}),
+ll AS (SELECT * FROM line_versions QUALIFY {latest('line_versions', tiebreak=(
+    'order_id', 'subtotal_amount', 'tax_amount', 'total_amount'))}),
+lf AS (SELECT * FROM fee_versions QUALIFY {latest('fee_versions', tiebreak=LINE_TOTAL_COLUMNS)}),
 li AS (SELECT ll.order_id, sum(ll.subtotal_amount) s, sum(ll.tax_amount) t, sum(ll.total_amount) tot
        FROM ll JOIN o ON ll.order_id = o.id WHERE ll.synced_at >= o.updated_at GROUP BY 1),
 fe AS (SELECT order_id, sum(total_amount) tot FROM lf GROUP BY 1)
@@ -69,17 +75,17 @@ FROM o LEFT JOIN li ON li.order_id = o.id LEFT JOIN fe ON fe.order_id = o.id
 """
 
 _MARCH_ORDERS = f"""
-lo AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', _UPD)}),
+lo AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', _UPD, tiebreak=MONTH_ORDER_COLUMNS)}),
 o AS (SELECT id, order_number, location_name, updated_at, total_amount FROM lo
       WHERE fulfillment_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
         AND {_ENUM.format(c='state')} NOT IN ('cancelled', 'draft')),
 fl AS (SELECT l.* FROM line_versions l JOIN o ON l.order_id = o.id WHERE l.synced_at >= o.updated_at
-       QUALIFY {latest('line_versions', alias='l')})
+       QUALIFY {latest('line_versions', alias='l', tiebreak=LINE_TOTAL_COLUMNS)})
 """
 
 GHOST_AUDIT = f"""
 WITH {_MARCH_ORDERS},
-al AS (SELECT * FROM line_versions QUALIFY {latest('line_versions', _UPD)}),
+al AS (SELECT * FROM line_versions QUALIFY {latest('line_versions', _UPD, tiebreak=LINE_TOTAL_COLUMNS)}),
 a AS (SELECT order_id, count(*) n, sum(total_amount) c FROM al GROUP BY 1),
 f AS (SELECT order_id, count(*) n, sum(total_amount) c FROM fl GROUP BY 1)
 SELECT o.id AS order_id, o.order_number, o.location_name AS customer,
@@ -144,7 +150,7 @@ def _num(c: str) -> str:
 
 
 CURRENT_LINE_ITEMS = f"""
-WITH o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions')}),
+WITH o AS (SELECT * FROM order_versions QUALIFY {latest('order_versions', tiebreak=())}),
 l AS (SELECT * FROM line_versions QUALIFY {latest('line_versions')})
 SELECT l.id, l.order_id, l.product_id, l.variant_id, l.product_name, l.variant_name, l.variant_sku,
   l.variant_case_size, l.variant_unit, {_num('l.unit_quantity')} AS unit_quantity,
@@ -193,7 +199,7 @@ CURRENT_CONTACTS = f"""
 SELECT contact_id, customer_id, contact_name,
   lower(regexp_replace(contact_email, '^\\s+|\\s+$', '', 'g')) AS contact_email
 FROM order_versions WHERE contact_id IS NOT NULL
-QUALIFY {latest('order_versions', keys=('contact_id',))}
+QUALIFY {latest('order_versions', keys=('contact_id',), tiebreak=CONTACT_COLUMNS)}
 """
 
 DISTINCT_LOCATIONS = f"""
@@ -201,7 +207,7 @@ WITH o AS (SELECT coalesce(location_name, '') a, coalesce(location_address_line1
   coalesce(location_address_line2, '') c, coalesce(location_address_line3, '') d,
   coalesce(location_address_city, '') e, coalesce(location_address_region_code, '') f,
   coalesce(location_address_postal_code, '') g, coalesce(location_address_country_code, '') h
-  FROM order_versions QUALIFY {latest('order_versions')})
+  FROM order_versions QUALIFY {latest('order_versions', tiebreak=LOCATION_FIELDS)})
 SELECT sha256(concat_ws('|', a, b, c, d, e, f, g, h)) AS location_key, a AS location_name,
   b AS line1, c AS line2, d AS line3, e AS city, f AS region_code, g AS postal_code,
   h AS country_code, count(*) AS order_count
@@ -210,9 +216,9 @@ FROM o GROUP BY ALL
 
 MONTHLY_VOLUME = f"""
 WITH o AS (SELECT id, strftime(fulfillment_date, '%Y-%m') AS month FROM order_versions
-           QUALIFY {latest('order_versions')}),
+           QUALIFY {latest('order_versions', tiebreak=('fulfillment_date',))}),
 od AS (SELECT * FROM o WHERE month IS NOT NULL),
-l AS (SELECT id, order_id FROM line_versions QUALIFY {latest('line_versions')})
+l AS (SELECT id, order_id FROM line_versions QUALIFY {latest('line_versions', tiebreak=('order_id',))})
 SELECT od.month, count(DISTINCT od.id) AS orders, count(DISTINCT l.id) AS lines,
   round(count(DISTINCT l.id) / count(DISTINCT od.id), 2) AS lines_per_order
 FROM od LEFT JOIN l ON l.order_id = od.id GROUP BY 1
@@ -222,7 +228,7 @@ ARCHIVE_SPLIT = f"""
 SELECT id AS order_id, state, completed_at,
   CASE WHEN {_ENUM.format(c='state')} = 'complete'
             AND completed_at < TIMESTAMPTZ '2025-09-30 00:00:00+00' THEN 'archive' ELSE 'active' END AS segment
-FROM order_versions QUALIFY {latest('order_versions')}
+FROM order_versions QUALIFY {latest('order_versions', tiebreak=('state', 'completed_at'))}
 """
 
 CHANGE_LOG = """
