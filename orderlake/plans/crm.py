@@ -127,3 +127,46 @@ def run_flatten_by_links(spark: SparkSession, base: str) -> DataFrame:
 
 def run_match_coverage(spark: SparkSession, base: str) -> DataFrame:
     return match_coverage(flatten_by_links(_crm(spark, base)))
+
+
+def flatten_by_participants(activities: DataFrame, crm: DataFrame, participants: str = "participants") -> DataFrame:
+    """Per activity: participant names split on commas, and the accounts of exactly matching contacts.
+
+    Blank names are dropped and the rest kept in order. A participant matches a contact
+    with exactly that name (the last contact by id wins when names repeat); the matched
+    contacts' accounts are given distinct and sorted.
+    """
+    contacts = records_of(crm, "contacts")
+    by_name = contacts.groupBy("name").agg(
+        F.max_by(F.col("links.accounts"), F.col("id")).alias("accounts"))
+    accounts = _names(crm, "accounts")
+    parts = activities.select("id", F.posexplode(F.split(F.coalesce(F.col(participants), F.lit("")), ","))
+                              .alias("pos", "raw"))
+    parts = parts.select("id", "pos", strip_ws("raw").alias("participant")).filter(F.col("participant") != "")
+    j = parts.join(by_name, parts["participant"] == by_name["name"], "left")
+    acc = j.select("id", F.explode_outer("accounts").alias("link_id")).join(accounts, "link_id", "left")
+    names = j.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("pos", "participant"))).alias("xs"))
+    accs = acc.groupBy("id").agg(F.array_sort(F.collect_set("link_name")).alias("account_names"))
+    out = activities.select("id").join(names, "id", "left").join(accs, "id", "left")
+    return out.select("id", F.array_join(F.transform(F.coalesce("xs", F.array().cast(
+        "array<struct<pos:int,participant:string>>")), lambda x: x["participant"]), ", ").alias("participants"),
+        F.array_join(F.coalesce("account_names", F.array().cast("array<string>")), ", ").alias("account_names"))
+
+
+LEGACY_COLUMNS = ("creator", "created_time", "status", "is_all_day", "is_flagged", "is_timed", "description",
+                  "participants", "leads", "note", "follow_up_activity_id")
+
+
+def merge_activity_exports(crm: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Link-flattened activities joined with the columns of a second, legacy export.
+
+    The two type columns become ``record_type`` (this export) and ``activity_type`` (the
+    legacy one); unmatched legacy columns are ''.
+    """
+    flat = flatten_by_links(crm)
+    acts = records_of(crm, "activities").select("id", "name", F.col("kind").alias("record_type"))
+    leg = legacy.select(F.col("id").alias("_lid"), F.col("type").cast("string").alias("activity_type"),
+                        *[F.col(c).cast("string").alias(c) for c in LEGACY_COLUMNS]).dropDuplicates(["_lid"])
+    j = acts.join(flat, "id").join(leg, F.col("id") == F.col("_lid"), "left").drop("_lid")
+    return j.select("id", "name", "record_type", "contact_names", "account_names",
+                    *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("activity_type",) + LEGACY_COLUMNS])

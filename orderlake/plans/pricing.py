@@ -279,3 +279,141 @@ def run_price_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def run_top_by_amount(spark: SparkSession, base: str) -> DataFrame:
     return top_by_amount(_lines(spark, base))
+
+
+def pricing_sheet(requests: DataFrame, lines: DataFrame, costs: DataFrame, as_of: dt.date,
+                  sales_rep: bool = False) -> DataFrame:
+    """Per request (customer_key, item_id): cost inputs, last invoiced price, three peer prices, median.
+
+    Missing parts stay null. The sales-rep variant leaves out cost and margin floor.
+    """
+    req = requests.select("customer_key", "item_id").distinct()
+    cost = costs.groupBy("item_id").agg(
+        F.min_by(F.struct("unit", "landed_cost", "recommended_price", "min_margin_pct"),
+                 F.struct("unit", "landed_cost")).alias("c"))
+    last = last_invoiced_price(lines, costs).select("customer_key", "item_id", "last_invoiced_date",
+                                                    "last_invoiced_price")
+    peers = peer_last_prices(lines, costs).groupBy("item_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "unit_price"))), lambda x: x["unit_price"])
+        .alias("peer_prices"))
+    med = peer_median(lines, costs, as_of).select("item_id", "median_unit_price")
+    j = (req.join(last, ["customer_key", "item_id"], "left").join(peers, "item_id", "left")
+         .join(med, "item_id", "left").join(cost, "item_id", "left"))
+    cols = ["customer_key", "item_id", "last_invoiced_date", "last_invoiced_price", "peer_prices",
+            "median_unit_price", F.col("c.unit").alias("unit"), F.col("c.recommended_price").alias("recommended_price")]
+    if not sales_rep:
+        cols += [F.col("c.landed_cost").alias("landed_cost"), F.col("c.min_margin_pct").alias("min_margin_pct")]
+    return j.select(*cols)
+
+
+def _query_tokens(c) -> Column:
+    return F.split(F.lower(F.col(c) if isinstance(c, str) else c), r"[^a-z0-9]+")
+
+
+def token_search(names: DataFrame, requests: DataFrame, k: int = 10, name_col: str = "name",
+                 query_col: str = "query", normalize: bool = False) -> DataFrame:
+    """Top ``k`` names per free-text query by exact match, token hits, then shorter name.
+
+    The query is lower-cased and split on non-alphanumerics; each token found in the
+    lower-cased name (as a substring) is a hit, repeats counted. Candidates are found by
+    equi-joins on name substrings of the token's length (three for longer tokens, then
+    checked with ``contains``), so only names with at least one hit are compared; empty
+    tokens add a hit to every candidate.
+    """
+    norm = normalize_product_name if normalize else (lambda c: F.lower(F.col(c)))
+    n = names.select(F.col(name_col).alias("name"), norm(name_col).alias("_n")).filter(
+        F.col("name").isNotNull()).distinct()
+    q = requests.select(F.col(query_col).alias("query")).filter(F.col("query").isNotNull()).distinct()
+    toks = q.select("query", F.posexplode(_query_tokens("query")).alias("pos", "tok"))
+    empty = toks.filter(F.col("tok") == "").groupBy("query").agg(F.count(F.lit(1)).alias("empties"))
+    toks = toks.filter(F.col("tok") != "").withColumn("_len", F.least(F.length("tok"), F.lit(3)))
+    toks = toks.withColumn("_probe", F.substring("tok", 1, 3))
+    def substrings(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("_n") - length + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.struct(F.lit(length).alias("len"),
+                                                      F.substring("_n", i, length).alias("g")))
+
+    grams = n.select("name", "_n", F.explode(F.array_distinct(F.flatten(F.array(
+        *[substrings(length) for length in (1, 2, 3)])))).alias("x")).select("name", "_n", "x.len", "x.g")
+    cand = toks.join(bounded_broadcast(grams), (toks["_len"] == grams["len"]) & (toks["_probe"] == grams["g"]))
+    hits = cand.filter(F.col("_n").contains(F.col("tok"))).groupBy("query", "name", "_n").agg(
+        F.count(F.lit(1)).alias("hits"))
+    hits = hits.join(empty, "query", "left").withColumn(
+        "hits", F.col("hits") + F.coalesce(F.col("empties"), F.lit(0)))
+    exact = F.lower(F.col("name")) == F.lower(F.col("query"))
+    w = Window.partitionBy("query").orderBy(exact.desc(), F.col("hits").desc(), F.length("name"), F.col("name"))
+    r = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return r.select("query", "rank", "name", "hits", exact.alias("exact"))
+
+
+EMBED_DIM = 512
+
+
+def embed_text(c) -> Column:
+    """A sparse text vector: hashed character trigrams of the padded lower-cased text, counted."""
+    t = F.concat(F.lit("  "), F.lower(F.col(c) if isinstance(c, str) else c), F.lit("  "))
+    grams = F.transform(F.sequence(F.lit(1), F.length(t) - 2), lambda i: F.substring(t, i, 3))
+    return F.transform(grams, lambda g: F.pmod(F.xxhash64(g), F.lit(EMBED_DIM)).cast("int"))
+
+
+def _features(df: DataFrame, key: str, text: str) -> DataFrame:
+    f = df.select(key, F.explode(embed_text(text)).alias("f")).groupBy(key, "f").agg(
+        F.count(F.lit(1)).cast("double").alias("w"))
+    norm = f.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return f.join(norm, key)
+
+
+def vector_search(names: DataFrame, requests: DataFrame, k: int = 5, clear_at: float = 0.8,
+                  margin: float = 0.1, floor: float = 0.5, name_col: str = "name",
+                  query_col: str = "query", excluded_terms=EXCLUDED_NAME_TERMS) -> DataFrame:
+    """Resolve free text to names by cosine similarity of hashed-trigram vectors.
+
+    Internal accounts are excluded first. The cosine is exact: it is summed over shared
+    features with an equi-join, so names sharing no feature (cosine 0) are never compared.
+    A query resolves to a clear match (top score at least ``clear_at`` and ``margin``
+    ahead of the next), to up to ``k`` candidates above ``floor``, or to none.
+    """
+    n = names.select(F.col(name_col).alias("name")).filter(
+        F.col("name").isNotNull() & ~contains_any("name", excluded_terms)).distinct()
+    q = requests.select(F.col(query_col).alias("query")).filter(F.col("query").isNotNull()).distinct()
+    nf = _features(n, "name", "name").select("name", "f", F.col("w").alias("nw"), F.col("norm").alias("nn"))
+    qf = _features(q, "query", "query").select("query", "f", F.col("w").alias("qw"), F.col("norm").alias("qn"))
+    dot = qf.join(nf, "f").groupBy("query", "name").agg(
+        (F.sum(F.col("qw") * F.col("nw")) / (F.first("qn") * F.first("nn"))).alias("score"))
+    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("name"))
+    top = dot.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    g = top.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "name", "score"))).alias("c"))
+    s1 = F.col("c")[0]["score"]
+    s2 = F.coalesce(F.get(F.col("c"), 1)["score"], F.lit(0.0))
+    status = (F.when((s1 >= clear_at) & (s1 - s2 >= margin), F.lit("clear"))
+              .when(s1 >= floor, F.lit("candidates")).otherwise(F.lit("none")))
+    kept = F.filter("c", lambda x: x["score"] >= floor)
+    out = q.join(g, "query", "left")
+    status = F.when(F.col("c").isNull(), F.lit("none")).otherwise(status)
+    return out.select("query", status.alias("status"),
+                      F.when(status == "clear", F.col("c")[0]["name"]).alias("match"),
+                      F.transform(F.coalesce(kept, F.array().cast("array<struct<rank:int,name:string,score:double>>")),
+                                  lambda x: F.struct(x["name"].alias("name"),
+                                                     F.round(x["score"], 4).alias("score"))).alias("candidates"))
+
+
+def run_pricing_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """A pricing sheet for every customer and every product they have been invoiced for."""
+    lines, costs = _lines(spark, base), _costs(spark, base)
+    req = matched_lines(lines, costs).select(customer_key().alias("customer_key"),
+                                             F.col("matched_item_id").alias("item_id"))
+    return pricing_sheet(req, lines, costs, PRICING_AS_OF)
+
+
+def run_token_search(spark: SparkSession, base: str) -> DataFrame:
+    """Resolve every distinct invoice item name to catalogue products by token search."""
+    lines, costs = _lines(spark, base), _costs(spark, base)
+    return token_search(costs.select(F.col("product").alias("name")),
+                        lines.select(F.col("item_name").alias("query")), normalize=True)
+
+
+def run_vector_search(spark: SparkSession, base: str) -> DataFrame:
+    """Resolve every distinct invoiced customer name against the customer list by similarity."""
+    lines = _lines(spark, base)
+    names = lines.select(strip_ws("customer_name").alias("name"))
+    return vector_search(names, lines.select(F.lower(strip_ws("customer_name")).alias("query")))
