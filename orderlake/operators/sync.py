@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import canonical_text, strip_ws
+from orderlake.operators.versions import latest_version
 
 MONEY = "decimal(18,2)"
 
@@ -143,3 +144,20 @@ def repair_id_map(id_map: DataFrame, duplicates: DataFrame, map_key: str = "sour
     new = F.coalesce(F.col("kept_page_id"), F.col("_old"))
     return j.select(map_key, new.alias(page), F.col("_old").alias("previous_page_id"),
                     (~F.col("_old").eqNullSafe(new)).alias("changed"))
+
+
+def upsert_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str] | str = "id",
+                  order_by: Sequence[str] = ()) -> DataFrame:
+    """``current`` with every key in ``updates`` replaced and the other updates inserted.
+
+    An anti join keeps the untouched rows and a union adds the updates, so rows of
+    ``current`` are never rewritten one by one. When ``updates`` repeats a key, the latest
+    by ``order_by`` wins (every column settles ties). Write the result to a new folder:
+    replacing the folder ``current`` is read from would lose it on a failed write.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    ups = updates.select(*current.columns)
+    if order_by:
+        ups = latest_version(ups, keys, list(order_by))
+    kept = current.join(ups.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(ups)
