@@ -363,23 +363,49 @@ def _features(df: DataFrame, key: str, text: str) -> DataFrame:
     return f.join(norm, key)
 
 
+def similar_pairs(qf: DataFrame, nf: DataFrame, threshold: float) -> DataFrame:
+    """Every (query, name) pair whose cosine is at least ``threshold``, with its score.
+
+    Prefix filtering (exact): features are ranked from rarest to most common among the
+    names, and each name is indexed only on the leading features whose remaining suffix
+    still has norm at least ``threshold``. A pair below that prefix shares nothing there,
+    and its cosine is then below the threshold, so a query probing the index with all of
+    its features finds every pair that can reach it. Common features, shared by nearly
+    every name, stay out of the index, so the probe never fans out to all pairs. The
+    ranking table has at most one row per hashed feature.
+    """
+    t2 = max(threshold, 0.0) ** 2 - 1e-9
+    rarity = nf.groupBy("f").agg(F.count(F.lit(1)).alias("_df"))
+    ranked = nf.join(F.broadcast(rarity), "f")
+    unit2 = F.pow(F.col("nw") / F.col("nn"), 2)
+    suffix = Window.partitionBy("name").orderBy(F.col("_df").desc(), F.col("f").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    prefix = (ranked.withColumn("_rest", F.sum(unit2).over(suffix))
+              .filter(F.col("_rest") >= F.lit(t2)).select("name", "f"))
+    cand = qf.select("query", "f").join(prefix, "f").select("query", "name").distinct()
+    pairs = (cand.join(qf, "query").join(nf, ["name", "f"])
+             .groupBy("query", "name").agg(
+                 (F.sum(F.col("qw") * F.col("nw")) / (F.first("qn") * F.first("nn"))).alias("score")))
+    return pairs.filter(F.col("score") >= F.lit(threshold - 1e-12))
+
+
 def vector_search(names: DataFrame, requests: DataFrame, k: int = 5, clear_at: float = 0.8,
                   margin: float = 0.1, floor: float = 0.5, name_col: str = "name",
                   query_col: str = "query", excluded_terms=EXCLUDED_NAME_TERMS) -> DataFrame:
     """Resolve free text to names by cosine similarity of hashed-trigram vectors.
 
-    Internal accounts are excluded first. The cosine is exact: it is summed over shared
-    features with an equi-join, so names sharing no feature (cosine 0) are never compared.
-    A query resolves to a clear match (top score at least ``clear_at`` and ``margin``
-    ahead of the next), to up to ``k`` candidates above ``floor``, or to none.
+    Internal accounts are excluded first. A query resolves to a clear match (top score
+    at least ``clear_at`` and ``margin`` ahead of the next), to up to ``k`` candidates
+    above ``floor``, or to none. Only scores of at least ``min(floor, clear_at - margin)``
+    can change that answer, so candidate pairs come from prefix filtering at that
+    threshold (``similar_pairs``) and their cosine is then summed exactly.
     """
     n = names.select(F.col(name_col).alias("name")).filter(
         F.col("name").isNotNull() & ~contains_any("name", excluded_terms)).distinct()
     q = requests.select(F.col(query_col).alias("query")).filter(F.col("query").isNotNull()).distinct()
     nf = _features(n, "name", "name").select("name", "f", F.col("w").alias("nw"), F.col("norm").alias("nn"))
     qf = _features(q, "query", "query").select("query", "f", F.col("w").alias("qw"), F.col("norm").alias("qn"))
-    dot = qf.join(nf, "f").groupBy("query", "name").agg(
-        (F.sum(F.col("qw") * F.col("nw")) / (F.first("qn") * F.first("nn"))).alias("score"))
+    dot = similar_pairs(qf, nf, min(floor, clear_at - margin))
     w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("name"))
     top = dot.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     g = top.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "name", "score"))).alias("c"))

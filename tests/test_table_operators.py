@@ -237,3 +237,24 @@ def test_long_ids_survive_coercion(spark):
     schema = StructType([StructField("n", LongType())])
     df = spark.createDataFrame([(123456789012,)], schema)
     assert columns.coerce_columns(df, {"n": "int"}).first().n == 123456789012
+
+
+def test_similar_pairs_finds_every_pair_above_threshold(spark):
+    from orderlake.plans import pricing
+
+    rng = random.Random(11)
+    alphabet = "abcde fgh"
+    names = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 12))) for _ in range(120)})
+    queries = names[::3] + ["".join(rng.choice(alphabet) for _ in range(6)) for _ in range(30)]
+    n = spark.createDataFrame([(x,) for x in names], "name string")
+    q = spark.createDataFrame([(x,) for x in set(queries)], "query string")
+    nf = pricing._features(n, "name", "name").select("name", "f", F.col("w").alias("nw"), F.col("norm").alias("nn"))
+    qf = pricing._features(q, "query", "query").select("query", "f", F.col("w").alias("qw"),
+                                                        F.col("norm").alias("qn"))
+    brute = (qf.join(nf, "f").groupBy("query", "name")
+             .agg((F.sum(F.col("qw") * F.col("nw")) / (F.first("qn") * F.first("nn"))).alias("score")))
+    for t in (0.3, 0.5, 0.7):
+        want = {(r.query, r.name): r.score for r in brute.filter(F.col("score") >= t - 1e-12).collect()}
+        got = {(r.query, r.name): r.score for r in pricing.similar_pairs(qf, nf, t).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
