@@ -258,3 +258,105 @@ def test_similar_pairs_finds_every_pair_above_threshold(spark):
         got = {(r.query, r.name): r.score for r in pricing.similar_pairs(qf, nf, t).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+
+def _all_scores(addresses, gazetteer):
+    """The plain definition: every entry of the same country and city scored for each address."""
+    from orderlake.plans import fulfilment
+
+    tok = fulfilment._tokens
+    a = addresses.select("record_id", "country", "city",
+                         tok(F.concat_ws(" ", "address", "city", "postcode", "country")).alias("_at"))
+    g = gazetteer.select(F.col("label").alias("match_label"), F.col("country").alias("_gc"),
+                         F.lower(F.col("city")).alias("_gcity"),
+                         tok(F.concat_ws(" ", "address", "city", "postcode", "country")).alias("_gt"))
+    j = a.join(g, (a["country"] == g["_gc"]) & (F.lower(a["city"]) == g["_gcity"]), "left")
+    score = F.try_divide(F.size(F.array_intersect("_at", "_gt")).cast("double"), F.size("_at"))
+    return j.select("record_id", "match_label",
+                    F.coalesce(F.when(F.col("match_label").isNotNull(), score), F.lit(0.0)).alias("c")).collect()
+
+
+def test_geocode_matches_scoring_every_entry(spark):
+    from orderlake.plans import fulfilment
+
+    rng = random.Random(5)
+    streets = ["high st", "main rd", "station st", "church lane", "park ave", "main st", "king st"]
+    cities = ["Alba", "Brim", "Cora"]
+
+    def addr():
+        return f"{rng.randrange(1, 15)} {rng.choice(streets)}"
+
+    places = sorted({(addr(), rng.choice(cities)) for _ in range(150)})
+    gaz = [(f"{s}, {c}", s, c, str(3000 + rng.randrange(4)), "AU", float(i), float(-i))
+           for i, (s, c) in enumerate(places)]
+    gaz.append((gaz[0][0], gaz[0][1], gaz[0][2], gaz[0][3], "AU", 99.0, -99.0))
+    rows = [(f"r{i}", addr() if i % 11 else "", rng.choice(cities + ["Nowhere"]), str(3000 + rng.randrange(4)),
+             rng.choice(["AU", "AU", "NZ", None])) for i in range(200)]
+    a = spark.createDataFrame(rows, "record_id string, address string, city string, postcode string, country string")
+    g = spark.createDataFrame(gaz, "label string, address string, city string, postcode string, country string, "
+                                   "longitude double, latitude double")
+    got = {r.record_id: r for r in fulfilment.geocode_addresses(a, g).collect()}
+    assert set(got) == {r[0] for r in rows}
+    scored = {}
+    for r in _all_scores(a, g):
+        scored.setdefault(r.record_id, []).append((r.c, r.match_label))
+    matched = 0
+    for rid, r in got.items():
+        cands = [x for x in scored.get(rid, []) if x[1] is not None]
+        top = max((c for c, _ in cands), default=0.0)
+        assert r.confidence == round(top, 3), rid
+        if top > 0:
+            matched += 1
+            assert r.match_label == min(lbl for c, lbl in cands if c == top), rid
+        else:
+            assert r.match_label is None and not r.matched, rid
+    assert matched > 50
+
+
+def _greedy_route(stops, depot):
+    """Nearest neighbour by hand: stops as (job_id, lon, lat), ties to the lower job id."""
+    import math
+
+    def dist(a, b):
+        lo1, la1, lo2, la2 = map(math.radians, (a[0], a[1], b[0], b[1]))
+        return math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+
+    left = sorted(stops)
+    here, order = depot, []
+    while left:
+        nxt = min(left, key=lambda s: (dist(here, (s[1], s[2])), s[0]))
+        order.append(nxt[0])
+        left.remove(nxt)
+        here = (nxt[1], nxt[2])
+    return order
+
+
+def test_sequence_routes_across_small_batches(spark):
+    from orderlake.plans import fulfilment
+
+    rng = random.Random(3)
+    stops, depots, want = [], [], {}
+    for r in range(12):
+        rid = f"route-{r}"
+        depots.append((rid, 144.0 + r / 10, -37.0))
+        pts = [(j, 144.0 + rng.random(), -37.0 - rng.random()) for j in rng.sample(range(1000), rng.randrange(1, 9))]
+        want[rid] = _greedy_route(pts, depots[-1][1:])
+        stops += [(rid, j, f"rec-{rid}-{j}", None, lo, la) for j, lo, la in pts]
+        if r % 4 == 0:
+            stops.append((rid, 5000 + r, f"rec-{rid}-nowhere", "no coordinates", None, None))
+    s = spark.createDataFrame(stops, "route_id string, job_id long, record_id string, label string, "
+                                     "longitude double, latitude double")
+    d = spark.createDataFrame(depots, "route_id string, longitude double, latitude double")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rows = fulfilment.sequence_routes(s, d).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert len(rows) == len(stops)
+    for rid, order in want.items():
+        mine = sorted((r.stop_number, r.job_id) for r in rows if r.route_id == rid and r.assigned)
+        assert [j for _, j in mine] == order and [n for n, _ in mine] == list(range(1, len(order) + 1))
+    loose = [r for r in rows if not r.assigned]
+    assert len(loose) == 3 and all(r.stop_number is None for r in loose)
