@@ -200,16 +200,20 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
             id_map = spark.createDataFrame([], "source_id string, page_id string")
         diff = ops.snapshot_diff(snap, base, id_map, fields)
         ghosts = ops.ghost_keys(id_map, snap)
-        changes.append(diff.select(F.lit(entity).alias("entity"), F.col("id").alias("source_id"),
-                                   "change_type", "changed_fields"))
-        changes.append(ghosts.select(F.lit(entity).alias("entity"), "source_id", F.lit("ghost").alias("change_type"),
-                                     F.array().cast("array<string>").alias("changed_fields")))
-        summaries.append(ops.sync_counts(diff, entity, ghosts))
+        # The diff is computed once and written; the change files, counts and id map are
+        # all read from that table.
+        (diff.select(F.lit(entity).alias("entity"), F.col("id").alias("source_id"), "change_type", "changed_fields")
+         .unionByName(ghosts.select(F.lit(entity).alias("entity"), "source_id", F.lit("ghost").alias("change_type"),
+                                    F.array().cast("array<string>").alias("changed_fields")))
+         .write.parquet(f"{run}/diff/{entity}"))
+        done = spark.read.parquet(f"{run}/diff/{entity}")
+        changes.append(done)
+        summaries.append(ops.sync_counts(done, entity))
         write_snapshot_csv(snap, f"{run}/snapshot_csv/{entity}")
-        new_ids = diff.filter(F.col("change_type") == "new").select(
-            F.col("id").alias("source_id"), F.concat(F.lit("page-"), F.col("id")).alias("page_id"))
-        id_map.join(ghosts.select("source_id"), "source_id", "left_anti").unionByName(new_ids) \
-            .write.parquet(f"{run}/id_map/{entity}")
+        new_ids = done.filter(F.col("change_type") == "new").select(
+            "source_id", F.concat(F.lit("page-"), F.col("source_id")).alias("page_id"))
+        gone = done.filter(F.col("change_type") == "ghost").select("source_id")
+        id_map.join(gone, "source_id", "left_anti").unionByName(new_ids).write.parquet(f"{run}/id_map/{entity}")
     all_changes = changes[0]
     for c in changes[1:]:
         all_changes = all_changes.unionByName(c)
