@@ -360,3 +360,16 @@ def test_sequence_routes_across_small_batches(spark):
         assert [j for _, j in mine] == order and [n for n, _ in mine] == list(range(1, len(order) + 1))
     loose = [r for r in rows if not r.assigned]
     assert len(loose) == 3 and all(r.stop_number is None for r in loose)
+
+
+def test_match_names_short_and_long_products_match_brute_force(spark):
+    from orderlake.operators.matching import match_names
+
+    rng = random.Random(9)
+    names = sorted({"".join(rng.choice("abcx ") for _ in range(rng.randrange(0, 9))) for _ in range(80)})
+    prods = [(i, p) for i, p in enumerate(["a", "x", "ab", "b c", "cab", "abca", "zz", "x x", ""])]
+    n = spark.createDataFrame([(x,) for x in names], "name string")
+    p = spark.createDataFrame(prods, "item_id long, product string")
+    got = {(r.name, r.item_id) for r in match_names(n, p).collect()}
+    want = {(x, i) for x in names for i, q in prods if q and q in x}
+    assert got == want
