@@ -163,6 +163,16 @@ def publish_report_view(spark: SparkSession, name: str, df: DataFrame) -> DataFr
     return spark.table(name)
 
 
+def publish_report_views(spark: SparkSession, sales: DataFrame, forecast: DataFrame, as_of) -> dict[str, DataFrame]:
+    """Register the fiscal actuals and both forecast comparisons for ``as_of`` as named
+    views, so that analysts can query them with parameterised SQL
+    (``spark.sql("... WHERE customer_id = :id", args={"id": ...})``)."""
+    reports = {"fiscal_actuals": fiscal_actuals(sales, as_of),
+               "forecast_vs_actual": forecast_vs_actual(sales, forecast, as_of),
+               "forecast_vs_actual_by_product": forecast_vs_actual_by_product(sales, forecast, as_of)}
+    return {name: publish_report_view(spark, name, df) for name, df in reports.items()}
+
+
 def forecast_report(spark: SparkSession, base: str, as_of) -> DataFrame:
     """The customer forecast report for ``as_of``, published as the view ``forecast_vs_actual``."""
     prepare(spark)

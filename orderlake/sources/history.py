@@ -82,3 +82,15 @@ def ingest_order_history(spark: SparkSession, extracts: dict[str, str], history_
         cluster = "customer_id" if name == "order_versions" else "order_id"
         append_history(df, f"{history_root}/{name}", cluster)
     return results
+
+
+def history_table(spark: SparkSession, df: DataFrame, path: str, date_col: str,
+                  cluster_col: str | None = None) -> DataFrame:
+    """Append versions to a table partitioned by the month of ``date_col`` (undated rows
+    under 'none'), sorted by ``cluster_col`` within each file, and scan the whole table back.
+
+    Reads of one month prune to its folder; reads of one customer skip row groups by
+    their min/max statistics.
+    """
+    append_history(df.withColumn(MONTH, month_text(F.col(date_col))), path, cluster_col)
+    return spark.read.parquet(path)

@@ -373,3 +373,29 @@ def test_match_names_short_and_long_products_match_brute_force(spark):
     got = {(r.name, r.item_id) for r in match_names(n, p).collect()}
     want = {(x, i) for x in names for i, q in prods if q and q in x}
     assert got == want
+
+
+def test_history_table_appends_and_partitions_by_month(spark):
+    from orderlake.sources.history import history_table
+
+    rows = [("o1", "c1", dt.date(2026, 1, 5)), ("o2", "c2", None), ("o3", "c1", dt.date(2026, 2, 1))]
+    df = spark.createDataFrame(rows, "id string, customer_id string, fulfillment_date date")
+    path = os.path.join(tempfile.mkdtemp(prefix="hist-"), "orders")
+    history_table(spark, df, path, "fulfillment_date", "customer_id")
+    back = history_table(spark, df, path, "fulfillment_date", "customer_id")
+    assert back.count() == 6
+    assert sorted(d for d in os.listdir(path) if d.startswith("fulfillment_month=")) == [
+        "fulfillment_month=2026-01", "fulfillment_month=2026-02", "fulfillment_month=none"]
+    assert back.filter("fulfillment_month = '2026-02'").select("id").distinct().first().id == "o3"
+
+
+def test_report_views_take_sql_parameters(spark, base):
+    from orderlake.plans import forecast
+    from orderlake.sources.tables import read_table
+
+    sales, fc = read_table(spark, base, "invoice_lines"), read_table(spark, base, "forecast_months")
+    views = forecast.publish_report_views(spark, sales, fc, forecast.REPORT_AS_OF)
+    some = views["forecast_vs_actual"].select("customer_id").first().customer_id
+    got = spark.sql("SELECT count(*) AS n FROM forecast_vs_actual WHERE customer_id = :id", args={"id": some})
+    assert got.first().n == 1
+    assert set(views) == {"fiscal_actuals", "forecast_vs_actual", "forecast_vs_actual_by_product"}
