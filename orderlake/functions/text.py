@@ -19,9 +19,18 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters of the regular-expression class \s: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    A plain character trim rather than a regular expression, so it is cheap inside
+    array lambdas as well.
+    """
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def clean_enum(c) -> Column:
