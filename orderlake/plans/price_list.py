@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.values import cents_to_money
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.versions import latest_of, latest_version, live_children
 
 PRICE_TOLERANCE = 0.005
@@ -28,12 +27,13 @@ def price_lines(lines: DataFrame, price_list: DataFrame, line_key: str = "id",
     """Lines with ``list_price`` (the entry in force at ``ordered_at``), ``price`` (the
     line's own price, else the listed one) and ``price_source`` ('line', 'list' or null).
 
-    The price list is broadcast only when a count shows it is small; otherwise both sides
-    shuffle on customer and variant and adaptive execution splits a hot pair.
+    Both sides shuffle on customer and variant; adaptive execution turns the join into a
+    broadcast once it has measured a small price list, and splits a hot pair otherwise.
+    The price list is not counted up front, since it is usually derived and would be
+    computed twice.
     """
     p = price_list.select(F.col(customer).alias("_pc"), F.col(variant).alias("_pv"),
                           F.col("effective_from").alias("_eff"), F.col("price").alias("_lp"))
-    p = bounded_broadcast(p)
     cond = ((F.col(customer) == F.col("_pc")) & (F.col(variant) == F.col("_pv"))
             & (F.col("_eff") <= F.col(ordered_at)))
     j = lines.join(p, cond, "left")
