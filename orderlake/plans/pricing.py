@@ -19,7 +19,7 @@ from orderlake.functions.text import contains_any, normalize_product_name, strip
 from orderlake.functions.values import exact, rounded
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.matching import match_products
-from orderlake.session import prepare
+from orderlake.session import checkpoint_root, prepare
 from orderlake.sources.tables import read_table
 
 PRICING_AS_OF = dt.date(2025, 11, 15)
@@ -82,7 +82,10 @@ def margin_check(quotes: DataFrame, costs: DataFrame) -> DataFrame:
 
 def last_invoiced_price(lines: DataFrame, costs: DataFrame) -> DataFrame:
     """For every customer and matched product, the newest invoiced unit price."""
-    m = matched_lines(lines.filter(F.col("unit_price").isNotNull()), costs)
+    return _last_prices(matched_lines(lines.filter(F.col("unit_price").isNotNull()), costs))
+
+
+def _last_prices(m: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("txn_date", "unit_price", "line_id", "item_name"),
                     F.struct("txn_date", "unit_price", "line_id"))
     g = (m.groupBy(customer_key().alias("customer_key"), F.col("matched_item_id").alias("item_id"))
@@ -93,7 +96,10 @@ def last_invoiced_price(lines: DataFrame, costs: DataFrame) -> DataFrame:
 
 def peer_last_prices(lines: DataFrame, costs: DataFrame, k: int = 3) -> DataFrame:
     """For every product, the ``k`` newest invoiced unit prices across all customers."""
-    m = matched_lines(lines.filter(F.col("unit_price").isNotNull()), costs)
+    return _peer_prices(matched_lines(lines.filter(F.col("unit_price").isNotNull()), costs), k)
+
+
+def _peer_prices(m: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("matched_item_id").orderBy(F.col("txn_date").desc(), F.col("line_id").desc())
     r = m.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return r.select(F.col("matched_item_id").alias("item_id"), "rank", "txn_date", "unit_price",
@@ -106,14 +112,20 @@ def _recent_prices(lines: DataFrame, costs: DataFrame, as_of: dt.date, days: int
     return matched_lines(recent.select("item_name", "unit_price"), costs)
 
 
-def peer_median(lines: DataFrame, costs: DataFrame, as_of: dt.date, days: int = 180) -> DataFrame:
+PEER_MEDIAN_DAYS = 180
+
+
+def peer_median(lines: DataFrame, costs: DataFrame, as_of: dt.date, days: int = PEER_MEDIAN_DAYS) -> DataFrame:
     """Exact lower median of recent unit prices per product, across all customers.
 
     The median is read off a per-product price histogram: prices are counted per
     (product, price) with a map-side partial count, a running count over the distinct
     prices finds the smallest price with at least half of the lines at or below it.
     """
-    m = _recent_prices(lines, costs, as_of, days)
+    return _median_prices(_recent_prices(lines, costs, as_of, days), costs)
+
+
+def _median_prices(m: DataFrame, costs: DataFrame) -> DataFrame:
     hist = m.groupBy("matched_item_id", "unit_price").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("matched_item_id").orderBy("unit_price")
     run = hist.select("matched_item_id", "unit_price", "c",
@@ -286,17 +298,24 @@ def pricing_sheet(requests: DataFrame, lines: DataFrame, costs: DataFrame, as_of
     """Per request (customer_key, item_id): cost inputs, last invoiced price, three peer prices, median.
 
     Missing parts stay null. The sales-rep variant leaves out cost and margin floor.
+    Priced lines are matched to products once and written to the checkpoint folder; the
+    last price, the peer prices and the median are then read from that table, so the
+    invoice history is scanned and matched once, not once per part.
     """
+    checkpoint_root(requests.sparkSession)
     req = requests.select("customer_key", "item_id").distinct()
     cost = costs.groupBy("item_id").agg(
         F.min_by(F.struct("unit", "landed_cost", "recommended_price", "min_margin_pct"),
                  F.struct("unit", "landed_cost")).alias("c"))
-    last = last_invoiced_price(lines, costs).select("customer_key", "item_id", "last_invoiced_date",
-                                                    "last_invoiced_price")
-    peers = peer_last_prices(lines, costs).groupBy("item_id").agg(
+    priced = lines.filter(F.col("unit_price").isNotNull()).select(
+        "line_id", "customer_name", "item_name", "txn_date", "unit_price")
+    m = matched_lines(priced, costs).checkpoint()
+    last = _last_prices(m).select("customer_key", "item_id", "last_invoiced_date", "last_invoiced_price")
+    peers = _peer_prices(m).groupBy("item_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "unit_price"))), lambda x: x["unit_price"])
         .alias("peer_prices"))
-    med = peer_median(lines, costs, as_of).select("item_id", "median_unit_price")
+    since = as_of - dt.timedelta(days=PEER_MEDIAN_DAYS)
+    med = _median_prices(m.filter(F.col("txn_date") >= F.lit(since)), costs).select("item_id", "median_unit_price")
     j = (req.join(last, ["customer_key", "item_id"], "left").join(peers, "item_id", "left")
          .join(med, "item_id", "left").join(cost, "item_id", "left"))
     cols = ["customer_key", "item_id", "last_invoiced_date", "last_invoiced_price", "peer_prices",
