@@ -154,7 +154,7 @@ def taken_words(plan: Mix) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix reads them, to the nearest whole time."""
-    times = (taken_words(mix(docs)).groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("share"))
+    times = (taken_words(mix(docs)).groupBy("doc_id").agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share"))
              .select(F.col("doc_id").alias("_mixed"), F.floor(F.col("share") + 0.5).cast("int").alias("_times")).where("_times > 0"))
     return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_mixed")))
             .withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
