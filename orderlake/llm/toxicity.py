@@ -29,6 +29,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MOST_WORDS = 3
 MAX_VOTERS = 512
 MAX_SIGNS = 4096
+LEAST_DOCUMENTS = 2
 LEAST_LIFT = float(np.log(2))
 THRESHOLD = 0.3
 LABEL_ODDS = float(np.log(0.97 / 0.03))
@@ -74,7 +75,7 @@ def _vote_posteriors(votes: np.ndarray, toxic: np.ndarray, rounds: int = 5) -> n
     for _ in range(rounds):
         total = posterior.sum()
         fires = (posterior @ votes + 0.5) / (total + 1), ((1 - posterior) @ votes + 0.5) / (len(votes) - total + 1)
-        centred = votes - np.outer(posterior, fires[0]) - np.outer(1 - posterior, fires[1])
+        centred = votes - np.stack([posterior, 1 - posterior], axis=1).astype(np.float32) @ np.stack(fires).astype(np.float32)
         spread = np.sqrt((centred ** 2).sum(axis=0)) + 1e-9
         shared = np.abs((centred.T @ centred) / np.outer(spread, spread))
         share = 1 / np.where(shared > 0.3, shared, 0).sum(axis=1).clip(1)
@@ -99,15 +100,21 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> StemModel:
     n, positives = len(toxic), int(toxic.sum())
     if not 0 < positives < n:
         return StemModel({}, 30.0 if positives else -30.0)
-    codes, column = np.unique(np.concatenate(features), return_inverse=True)
-    row = np.repeat(np.arange(n), [len(f) for f in features])
+    codes, seen = np.unique(np.concatenate(features), return_counts=True)
+    codes = codes[seen >= LEAST_DOCUMENTS]  # most signs are met once or twice and say nothing
+    if not len(codes):
+        return StemModel({}, float(np.log(positives / (n - positives))))
+    places = [np.searchsorted(codes, f).clip(max=len(codes) - 1).astype(np.int32) for f in features]
+    places = [p[codes[p] == f] for p, f in zip(places, features)]
+    column = np.concatenate(places)
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(p) for p in places])
     hits = np.bincount(column, toxic[row], len(codes))
     misses = np.bincount(column, minlength=len(codes)) - hits
     strength = _sure_lift(hits, misses, positives, n - positives)
     voters = np.argsort(-strength, kind="stable")[:min(MAX_VOTERS, int((strength > LEAST_LIFT).sum()))]
-    place = np.full(len(codes), -1)
+    place = np.full(len(codes), -1, np.int32)
     place[voters] = np.arange(len(voters))
-    votes = np.zeros((n, len(voters)))
+    votes = np.zeros((n, len(voters)), np.float32)
     fired = place[column] >= 0
     votes[row[fired], place[column[fired]]] = 1
     labels = _vote_posteriors(votes, toxic)
@@ -145,7 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
 
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
             .select("text", "toxic").mapInArrow(run, "stems binary, toxic int").collect())
-    rows.sort(key=lambda r: (bytes(r["stems"]), r["toxic"]))
+    rows.sort(key=lambda r: (bytes(r["stems"][:64]), len(r["stems"]), r["toxic"]))  # any fixed order
     return fit([np.frombuffer(r["stems"], "<u4") for r in rows], np.array([r["toxic"] for r in rows], float))
 
 
