@@ -115,7 +115,8 @@ class SuffixIndex:
         every = arrays[0]
         for array in arrays[1:]:
             every = every.unionByName(array)
-        return every.join(leads.distinct(), "head", "left_semi")
+        # Written first: with a plain shuffle on either side, a hot lead can be split.
+        return every.join(storage.written(leads.distinct(), "shared-leads"), "head", "left_semi")
 
 
 def _settle(found: DataFrame, key: str, whole: str, place: list[str]) -> tuple[DataFrame, DataFrame]:
