@@ -11,8 +11,8 @@ their rank within their class. Only the histogram of lengths, which has at most
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,12 @@ CAPACITY = 4096
 GRAIN = 16
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 # Classes are ranked in this many parts each, so that a hot length is spread over many tasks.
 RANK_PARTS = 64
 
-_PLAIN = re.compile(r"([.,!?;:|()\-]*)(.*?)([.,!?;:|()\-]*)")
+# Marks that may stand around a word; an apostrophe may belong to it.
+MARKS = ".,!?;:|()-"
 
 
 class WordTokenizer:
@@ -45,42 +46,50 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode letter-only words many at a time and cut the ids where words end."""
-        words = sorted(words)
+        words = list(words)
         blocks = [words[i:i + 500] for i in range(0, len(words), 500)]
         for block, ids in zip(blocks, self._encode([" ".join(b) for b in blocks])):
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            parts = np.split(ids, cuts[:-1]) if len(cuts) == len(block) else self._encode(block)
-            self.words.update(zip(block, (p.tobytes() for p in parts)))
+            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            data = ids.tobytes()
+            if len(cuts) == len(block) + 1:
+                self.known.update(zip(block, [data[a:b] for a, b in pairwise(cuts)]))
+            else:
+                self.known.update(zip(block, [i.tobytes() for i in self._encode(block)]))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        if len(self.chunks) > CACHE_WORDS or len(self.words) > CACHE_WORDS:
-            self.words, self.chunks = {}, {}
+        if len(self.known) > CACHE_WORDS:
+            self.known = {}
+        known = self.known
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split) - self.chunks.keys() if split else set()
-        plain, whole = {}, []
-        for chunk in new:
-            head, core, tail = _PLAIN.fullmatch(chunk).groups() if "\r" not in chunk and chunk.isprintable() else ("", "", "")
+        learn, cased, marked, whole = set(), [], [], []
+        for chunk in set().union(*split).difference(known):
+            core = chunk if chunk.isalpha() else chunk.strip(MARKS)
             lower = core.lower()
-            if lower.isalpha() and "Σ" not in core and len(lower) == len(core):
-                plain[chunk] = head, lower, tail
-            else:
+            if not lower.isalpha() or len(lower) != len(core) or "Σ" in core:
                 whole.append(chunk)
-        parts = {p for triple in plain.values() for p in (triple[0], triple[2])} - self.words.keys()
-        self._learn({lower for _, lower, _ in plain.values()} - self.words.keys())
-        self.words.update(zip(parts, (i.tobytes() for i in self._encode(list(parts)))))
-        self.chunks.update((c, b"".join(map(self.words.__getitem__, triple))) for c, triple in plain.items())
-        self.chunks.update(zip(whole, (i.tobytes() for i in self._encode(whole))))
+                continue
+            if lower not in known:
+                learn.add(lower)
+            if core is not chunk:
+                at = chunk.index(core)
+                marked.append((chunk, chunk[:at], lower, chunk[at + len(core):]))
+            elif lower != chunk:
+                cased.append((chunk, lower))
+        whole += {m for _, head, _, tail in marked for m in (head, tail)}.difference(known)
+        self._learn(learn)
+        known.update(zip(whole, [i.tobytes() for i in self._encode(whole)]))
+        known.update([(chunk, known[lower]) for chunk, lower in cased])
+        known.update([(chunk, known[head] + known[lower] + known[tail]) for chunk, head, lower, tail in marked])
         for chunks in split:
-            yield b"".join(map(self.chunks.__getitem__, chunks))
+            yield b"".join([known[c] for c in chunks])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
