@@ -26,7 +26,10 @@ def json_text(c) -> Column:
     A JSON string gives its content without quotes or escapes, a number or boolean its
     literal text, an object or array its JSON text; JSON null or unparseable text gives null.
     """
-    return F.try_variant_get(F.try_parse_json(col(c)), "$", "string")
+    value = F.try_parse_json(col(c))
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+            .when(kind != "VOID", F.regexp_replace(col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")))
 
 
 def json_is_object(c) -> Column:

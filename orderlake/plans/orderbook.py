@@ -161,9 +161,9 @@ def ghost_audit(orders: DataFrame, lines: DataFrame, first: dt.date, last: dt.da
     out = j.select(
         "order_id", "order_number", "customer",
         money_sum_to_double("order_cents").alias("order_total"),
-        F.coalesce("all_n", F.lit(0)).alias("all_li_count"),
+        F.col("all_n").alias("all_li_count"),
         money_sum_to_double("all_c").alias("all_li_total"),
-        F.coalesce("f_n", F.lit(0)).alias("filtered_li_count"),
+        F.col("f_n").alias("filtered_li_count"),
         money_sum_to_double("f_c").alias("filtered_li_total"),
         money_sum_to_double(F.coalesce("f_c", F.lit(0)) - F.col("order_cents")).alias("remaining_diff"),
         F.abs(F.col("order_cents") - F.coalesce("all_c", F.lit(0))).alias("_gap"))

@@ -90,8 +90,8 @@ a AS (SELECT order_id, count(*) n, sum(total_amount) c FROM al GROUP BY 1),
 f AS (SELECT order_id, count(*) n, sum(total_amount) c FROM fl GROUP BY 1)
 SELECT o.id AS order_id, o.order_number, o.location_name AS customer,
   round(o.total_amount / 100.0, 2) AS order_total,
-  coalesce(a.n, 0) AS all_li_count, round(a.c / 100.0, 2) AS all_li_total,
-  coalesce(f.n, 0) AS filtered_li_count, round(f.c / 100.0, 2) AS filtered_li_total,
+  a.n AS all_li_count, round(a.c / 100.0, 2) AS all_li_total,
+  f.n AS filtered_li_count, round(f.c / 100.0, 2) AS filtered_li_total,
   round((coalesce(f.c, 0) - o.total_amount) / 100.0, 2) AS remaining_diff
 FROM o LEFT JOIN a ON a.order_id = o.id LEFT JOIN f ON f.order_id = o.id
 WHERE o.total_amount <> coalesce(a.c, 0)

@@ -22,16 +22,16 @@ from orderlake.sources.tables import read_table
 
 RICH_TEXT_LIMIT = 2000
 TITLE_PLACEHOLDER = "Untitled line"
-ORDER_SYNC_FIELDS = ("order_number", "state", "fulfillment_date", "fulfillment_type", "total", "subtotal",
-                     "tax", "fulfillment_fee", "customer_id", "contact_email", "location_name",
-                     "customer_notes", "internal_notes", "invoice_notes", "opened_at_local",
-                     "confirmed_at_local", "completed_at_local", "cancelled_at_local", "wms_sales_order_id",
-                     "accounting_invoice_id", "backorder_rescheduled", "net_terms", "historical",
-                     "line_items_count", "location_address_city")
-LINE_SYNC_FIELDS = ("order_id", "product_name", "variant_name", "variant_sku", "variant_unit", "unit_quantity",
-                    "unit_price", "subtotal", "total", "tax", "stock_cost", "tax_rate", "price_rule_type",
+# Fields whose change makes a page an update.
+ORDER_SYNC_FIELDS = ("state", "fulfillment_date", "fulfillment_type", "net_terms", "historical", "subtotal", "total", "tax",
+                     "fulfillment_fee", "customer_notes", "internal_notes", "invoice_notes", "line_items_count",
+                     "opened_at_local", "confirmed_at_local", "completed_at_local", "cancelled_at_local",
+                     "wms_sales_order_id", "accounting_invoice_id", "backorder_rescheduled", "location_name",
+                     "location_address_line1", "location_address_city", "contact_name", "contact_email")
+LINE_SYNC_FIELDS = ("product_name", "variant_name", "variant_sku", "variant_case_size", "variant_unit", "unit_quantity",
+                    "unit_price", "subtotal", "total", "tax", "tax_rate", "stock_cost", "price_rule_type",
                     "price_rule_value", "customer_notes", "internal_notes", "invoice_notes")
-FEE_SYNC_FIELDS = ("order_id", "type", "description", "amount")
+FEE_SYNC_FIELDS = ("type", "description", "amount", "percentage")
 
 
 def _text(c: Column) -> Column:
@@ -155,7 +155,8 @@ SYNC_FIELDS = {"order": ORDER_SYNC_FIELDS, "line": LINE_SYNC_FIELDS, "fee": FEE_
 
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
     """A headed CSV snapshot of a state (all values as text)."""
-    df.select(*[F.col(c).cast("string") for c in df.columns]).write.option("header", True).csv(path)
+    (df.select(*[F.col(c).cast("string") for c in df.columns]).write.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_changeset(changes: DataFrame, path: str) -> None:
@@ -175,17 +176,20 @@ def _committed_runs(spark: SparkSession, root: str) -> list[str]:
 
 
 def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root: str,
-               run_id: str | None = None) -> DataFrame:
+               run_id: str | None = None, imported: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Diff fresh state against the last committed run, scan ghosts, write change files, advance.
 
     A run folder holds the change files, the new snapshot (Parquet and a CSV copy) and the
     id map; it becomes the baseline only once its commit marker is written, after all
-    outputs. New records are mapped to page ids on the way (as a dry-run import would).
+    outputs. Run folders are numbered, so the baseline is the last run whatever its id.
+    ``imported`` holds, per entity, the pages that the target has acknowledged since
+    (``source_id``, ``page_id``); a record stays new until its page is among them.
     Returns the per-entity counts of the run.
     """
     run_id = run_id or f"{uuid.uuid4().hex}"
     previous = _committed_runs(spark, state_root)
-    run = f"{state_root}/run-{run_id}" if not run_id.startswith("run-") else f"{state_root}/{run_id}"
+    number = int(previous[-1].split("-")[1]) + 1 if previous else 1
+    run = f"{state_root}/run-{number:09d}-{run_id}"
     summaries, changes = [], []
     for entity, df in fresh.items():
         fields = SYNC_FIELDS.get(entity, tuple(c for c in df.columns if c != "id"))
@@ -198,6 +202,9 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
         else:
             base = spark.createDataFrame([], snap.schema)
             id_map = spark.createDataFrame([], "source_id string, page_id string")
+        if imported and entity in imported:
+            pages_now = imported[entity].select("source_id", "page_id")
+            id_map = id_map.join(pages_now, "source_id", "left_anti").unionByName(pages_now)
         diff = ops.snapshot_diff(snap, base, id_map, fields)
         ghosts = ops.ghost_keys(id_map, snap)
         # The diff is computed once and written; the change files, counts and id map are
@@ -210,10 +217,8 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
         changes.append(done)
         summaries.append(ops.sync_counts(done, entity))
         write_snapshot_csv(snap, f"{run}/snapshot_csv/{entity}")
-        new_ids = done.filter(F.col("change_type") == "new").select(
-            "source_id", F.concat(F.lit("page-"), F.col("source_id")).alias("page_id"))
         gone = done.filter(F.col("change_type") == "ghost").select("source_id")
-        id_map.join(gone, "source_id", "left_anti").unionByName(new_ids).write.parquet(f"{run}/id_map/{entity}")
+        id_map.join(gone, "source_id", "left_anti").write.parquet(f"{run}/id_map/{entity}")
     all_changes = changes[0]
     for c in changes[1:]:
         all_changes = all_changes.unionByName(c)

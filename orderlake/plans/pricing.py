@@ -160,6 +160,41 @@ def invoice_history(lines: DataFrame, as_of: dt.date, months: int = 12, limit: i
                     "unit_price", "amt")
 
 
+HISTORY_COLUMNS = ("line_id", "invoice", "txn_date", "item_name", "qty", "unit_price", "amt")
+
+
+def _newest_matched(m: DataFrame, keys: list[str], limit: int, columns) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col("txn_date").desc(), F.col("line_id").desc())
+    return m.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit).select(*keys, "rank", *columns)
+
+
+def _product_lines(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Lines under every product they name, with that product's id instead of the stored one."""
+    m = matched_lines(lines.drop("item_id"), costs)
+    return m.withColumnRenamed("matched_item_id", "item_id").withColumn("customer_key", customer_key())
+
+
+def customer_product_history(lines: DataFrame, costs: DataFrame, limit: int = 10) -> DataFrame:
+    """Per customer and product, the newest invoice lines, however old."""
+    return _newest_matched(_product_lines(lines, costs), ["customer_key", "item_id"], limit, HISTORY_COLUMNS)
+
+
+def product_history(lines: DataFrame, costs: DataFrame, as_of: dt.date, months: int = 12, limit: int = 200) -> DataFrame:
+    """Per product, its newest invoice lines of the last ``months`` months across all customers."""
+    recent = lines.filter(F.col("txn_date") >= F.lit(months_before(as_of, months)))
+    return _newest_matched(_product_lines(recent, costs), ["item_id"], limit, ("line_id", "customer_name", *HISTORY_COLUMNS[1:]))
+
+
+def top_customers(lines: DataFrame, costs: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
+    """Per product, its customers of the last ``months`` months ranked by invoiced amount."""
+    recent = lines.filter(F.col("txn_date") >= F.lit(months_before(as_of, months)))
+    g = _product_lines(recent, costs).groupBy("item_id", "customer_key").agg(
+        rounded(F.sum(exact("amt")), 2).alias("total_amt"), rounded(F.sum(exact("qty")), 2).alias("total_qty"),
+        F.try_divide(F.sum(exact("unit_price")).cast("double"), F.count("unit_price")).alias("avg_price"))
+    w = Window.partitionBy("item_id").orderBy(F.col("total_amt").desc(), "customer_key")
+    return g.select("item_id", F.row_number().over(w).alias("rank"), "customer_key", "total_amt", "total_qty", "avg_price")
+
+
 def _customer_items(lines: DataFrame) -> DataFrame:
     return (lines.filter(F.col("item_name").isNotNull())
             .withColumn("customer_key", customer_key())
@@ -209,14 +244,17 @@ def price_trend(lines: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFra
     parts = whole.unionByName(split_lines)
     g = parts.groupBy(*keys).agg(
         F.first("n").alias("n"),
-        F.try_divide(F.sum(F.when(F.col("older"), F.col("s"))), F.sum(F.when(F.col("older"), F.col("c")))).alias("older_avg"),
-        F.try_divide(F.sum(F.when(~F.col("older"), F.col("s"))), F.sum(F.when(~F.col("older"), F.col("c")))).alias("newer_avg"))
-    trend = (F.when(F.col("newer_avg").isNull(), F.lit("stable"))
-             .when(F.col("newer_avg") > F.col("older_avg") * (1 + threshold), F.lit("rising"))
-             .when(F.col("newer_avg") < F.col("older_avg") * (1 - threshold), F.lit("declining"))
-             .otherwise(F.lit("stable")))
-    return g.select(*keys, "n", F.col("older_avg").cast("double").alias("older_avg"),
-                    F.col("newer_avg").cast("double").alias("newer_avg"), trend.alias("trend"))
+        *[F.sum(F.when(F.col("older") == half, F.col(c))).alias(f"{name}_{c}")
+          for name, half in (("older", True), ("newer", False)) for c in ("s", "c")])
+    # The means are compared as exact decimals, multiplied out by both counts: a rise of
+    # exactly the threshold is stable.
+    older, newer = (F.col(f"{a}_s").cast("decimal(24,6)") * F.col(f"{b}_c").cast("decimal(9,0)")
+                    for a, b in (("older", "newer"), ("newer", "older")))
+    per_cent = round(threshold * 100)
+    trend = (F.when(newer * 100 > older * (100 + per_cent), F.lit("rising"))
+             .when(newer * 100 < older * (100 - per_cent), F.lit("declining")).otherwise(F.lit("stable")))
+    mean = [F.try_divide(F.col(f"{h}_s").cast("double"), F.col(f"{h}_c")).alias(f"{h}_avg") for h in ("older", "newer")]
+    return g.select(*keys, "n", *mean, trend.alias("trend"))
 
 
 def top_by_amount(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -281,6 +319,18 @@ def run_invoice_history(spark: SparkSession, base: str) -> DataFrame:
     return invoice_history(_lines(spark, base), PRICING_AS_OF)
 
 
+def run_customer_product_history(spark: SparkSession, base: str) -> DataFrame:
+    return customer_product_history(_lines(spark, base), _costs(spark, base))
+
+
+def run_product_history(spark: SparkSession, base: str) -> DataFrame:
+    return product_history(_lines(spark, base), _costs(spark, base), PRICING_AS_OF)
+
+
+def run_top_customers(spark: SparkSession, base: str) -> DataFrame:
+    return top_customers(_lines(spark, base), _costs(spark, base), PRICING_AS_OF)
+
+
 def run_invoice_stats(spark: SparkSession, base: str) -> DataFrame:
     return invoice_stats(_lines(spark, base))
 
@@ -297,16 +347,16 @@ def pricing_sheet(requests: DataFrame, lines: DataFrame, costs: DataFrame, as_of
                   sales_rep: bool = False) -> DataFrame:
     """Per request (customer_key, item_id): cost inputs, last invoiced price, three peer prices, median.
 
-    Missing parts stay null. The sales-rep variant leaves out cost and margin floor.
+    Missing parts stay null. ``cost_inputs`` lists every cost row of the product, one per unit it
+    is costed in. The sales-rep variant leaves out cost and margin floor.
     Priced lines are matched to products once and written to the checkpoint folder; the
     last price, the peer prices and the median are then read from that table, so the
     invoice history is scanned and matched once, not once per part.
     """
     checkpoint_root(requests.sparkSession)
     req = requests.select("customer_key", "item_id").distinct()
-    cost = costs.groupBy("item_id").agg(
-        F.min_by(F.struct("unit", "landed_cost", "recommended_price", "min_margin_pct"),
-                 F.struct("unit", "landed_cost")).alias("c"))
+    inputs = ["unit", "recommended_price"] + ([] if sales_rep else ["landed_cost", "min_margin_pct"])
+    cost = costs.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct(*inputs))).alias("cost_inputs"))
     priced = lines.filter(F.col("unit_price").isNotNull()).select(
         "line_id", "customer_name", "item_name", "txn_date", "unit_price")
     m = matched_lines(priced, costs).checkpoint()
@@ -318,11 +368,8 @@ def pricing_sheet(requests: DataFrame, lines: DataFrame, costs: DataFrame, as_of
     med = _median_prices(m.filter(F.col("txn_date") >= F.lit(since)), costs).select("item_id", "median_unit_price")
     j = (req.join(last, ["customer_key", "item_id"], "left").join(peers, "item_id", "left")
          .join(med, "item_id", "left").join(cost, "item_id", "left"))
-    cols = ["customer_key", "item_id", "last_invoiced_date", "last_invoiced_price", "peer_prices",
-            "median_unit_price", F.col("c.unit").alias("unit"), F.col("c.recommended_price").alias("recommended_price")]
-    if not sales_rep:
-        cols += [F.col("c.landed_cost").alias("landed_cost"), F.col("c.min_margin_pct").alias("min_margin_pct")]
-    return j.select(*cols)
+    return j.select("customer_key", "item_id", "last_invoiced_date", "last_invoiced_price", "peer_prices",
+                    "median_unit_price", "cost_inputs")
 
 
 def _query_tokens(c) -> Column:

@@ -100,11 +100,13 @@ WITH r AS (SELECT {_CK} AS customer_key, {_N.format(c='item_name')} AS item, uni
   FROM invoice_lines WHERE item_name IS NOT NULL AND unit_price IS NOT NULL),
 g AS (SELECT customer_key, item, max(n) AS n,
     avg(unit_price) FILTER (WHERE i <= ceil(n / 2)) AS older_avg,
-    avg(unit_price) FILTER (WHERE i > ceil(n / 2)) AS newer_avg
+    avg(unit_price) FILTER (WHERE i > ceil(n / 2)) AS newer_avg,
+    sum(CAST(round(unit_price * 1000000) AS HUGEINT)) FILTER (WHERE i <= ceil(n / 2)) * count(*) FILTER (WHERE i > ceil(n / 2)) AS o,
+    sum(CAST(round(unit_price * 1000000) AS HUGEINT)) FILTER (WHERE i > ceil(n / 2)) * count(*) FILTER (WHERE i <= ceil(n / 2)) AS w
   FROM r GROUP BY 1, 2)
 SELECT customer_key, item, n, older_avg, newer_avg,
-  CASE WHEN newer_avg IS NULL THEN 'stable' WHEN newer_avg > older_avg * 1.05 THEN 'rising'
-       WHEN newer_avg < older_avg * 0.95 THEN 'declining' ELSE 'stable' END AS trend
+  CASE WHEN newer_avg IS NULL THEN 'stable' WHEN w * 100 > o * 105 THEN 'rising'
+       WHEN w * 100 < o * 95 THEN 'declining' ELSE 'stable' END AS trend
 FROM g
 """
 
@@ -117,3 +119,29 @@ SELECT customer_key, row_number() OVER (PARTITION BY customer_key ORDER BY total
   item, total_amt, total_qty, avg_price
 FROM g QUALIFY rank <= 5
 """
+
+_PRODUCT_LINES = f"""
+WITH {_MATCH.strip()},
+l AS (SELECT l.* EXCLUDE (item_id), m.item_id, {_CK} AS customer_key FROM invoice_lines l JOIN m USING (line_id))
+"""
+
+CUSTOMER_PRODUCT_HISTORY = _PRODUCT_LINES + """
+SELECT customer_key, item_id, row_number() OVER (PARTITION BY customer_key, item_id ORDER BY txn_date DESC, line_id DESC) AS rank,
+  line_id, invoice, txn_date, item_name, qty, unit_price, amt
+FROM l QUALIFY rank <= 10
+"""
+
+PRODUCT_HISTORY = _PRODUCT_LINES + """
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY txn_date DESC, line_id DESC) AS rank,
+  line_id, customer_name, invoice, txn_date, item_name, qty, unit_price, amt
+FROM l WHERE txn_date >= DATE '2024-11-15' QUALIFY rank <= 200
+"""
+
+TOP_CUSTOMERS = _PRODUCT_LINES + """,
+g AS (SELECT item_id, customer_key, round(sum(amt::DECIMAL(24,6)), 2)::DOUBLE AS total_amt,
+    round(sum(qty::DECIMAL(24,6)), 2)::DOUBLE AS total_qty, avg(unit_price) AS avg_price
+  FROM l WHERE txn_date >= DATE '2024-11-15' GROUP BY 1, 2)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY total_amt DESC, customer_key) AS rank,
+  customer_key, total_amt, total_qty, avg_price
+FROM g
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.versions import latest_version
-from orderlake.sources.tables import SCHEMAS, check_file_schema, struct_of
+from orderlake.sources.tables import SCHEMAS, check_file_schemas, struct_of
 
 MONTH = "fulfillment_month"
 NO_MONTH = "none"
@@ -69,10 +69,10 @@ def ingest_order_history(spark: SparkSession, extracts: dict[str, str], history_
     """
     results, frames = [], {}
     for name, path in extracts.items():
-        problems = check_file_schema(spark, path, name)
-        results.append(LoadResult(name, path, not problems, problems))
-        if not problems:
-            frames[name] = spark.read.schema(struct_of(name)).parquet(path)
+        checked = check_file_schemas(spark, path, name)
+        results += [LoadResult(name, file, not problems, problems) for file, problems in checked.items()]
+        if good := [file for file, problems in checked.items() if not problems]:
+            frames[name] = spark.read.schema(struct_of(name)).parquet(*good)
     if "order_versions" in frames:
         months = order_months(frames["order_versions"])
     else:

@@ -54,6 +54,9 @@ SCHEMAS: dict[str, str] = {
     "crm_records": "id string, kind string, name string, start_time bigint, end_time bigint, "
     "transcription string, is_logged boolean, is_cancelled boolean, agenda string, "
     "links struct<comments: array<string>, accounts: array<string>, contacts: array<string>>",
+    "picks": "seq bigint, order_id string, sku string, lot string, expiry date, status string",
+    "stops": "stop_id bigint, depot_id string, route_date date, order_id string, label string, "
+    "longitude double, latitude double, confidence double",
 }
 
 # Tables whose size is fixed by the business (a catalogue, a cost sheet) rather than
@@ -109,6 +112,8 @@ def schema_problems(actual: T.StructType, expected: T.StructType) -> list[str]:
     return problems
 
 
-def check_file_schema(spark: SparkSession, path: str, name: str) -> list[str]:
-    """Compare a file's own footer schema with the declared one for ``name``."""
-    return schema_problems(spark.read.parquet(path).schema, struct_of(name))
+def check_file_schemas(spark: SparkSession, path: str, name: str) -> dict[str, list[str]]:
+    """Problems of every file under ``path``: its own footer schema against the declared one for ``name``."""
+    expected = struct_of(name)
+    return {file: schema_problems(spark.read.parquet(file).schema, expected)
+            for file in sorted(spark.read.parquet(path).inputFiles())}

@@ -52,7 +52,7 @@ def test_history_ingest_rejects_a_drifted_file(spark, base, tmp_path):
     root = str(tmp_path / "history")
     res = ingest_order_history(spark, {"order_versions": table_path(base, "order_versions"),
                                        "fee_versions": bad_path}, root)
-    assert [r.accepted for r in res] == [True, False]
+    assert {(r.table, r.accepted) for r in res} == {("order_versions", True), ("fee_versions", False)}
     ingest_order_history(spark, {"order_versions": table_path(base, "order_versions")}, root)
     once = read_table(spark, base, "order_versions").count()
     assert read_history(spark, root + "/order_versions", "order_versions").count() == 2 * once

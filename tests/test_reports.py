@@ -28,6 +28,9 @@ CASES = [
     (pr.run_invoice_history, psql.INVOICE_HISTORY),
     (pr.run_invoice_stats, psql.INVOICE_STATS),
     (pr.run_price_trend, psql.PRICE_TREND),
+    (pr.run_customer_product_history, psql.CUSTOMER_PRODUCT_HISTORY),
+    (pr.run_product_history, psql.PRODUCT_HISTORY),
+    (pr.run_top_customers, psql.TOP_CUSTOMERS),
     (pr.run_top_by_amount, psql.TOP_BY_AMOUNT),
 ]
 

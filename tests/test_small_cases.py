@@ -154,8 +154,8 @@ def test_lots_go_to_first_line_and_last_pick_wins(spark):
                                   "order_id string, sku string, lot string, expiry string, seq int, status string")
     got = [(r.line_id, r.notes) for r in fulfilment.assign_lots(lines, picks).collect()]
     assert got == [("l1", "Lot: 2, BBD: 2026-02-01")]
-    rep = fulfilment.lot_report(lines, picks).first()
-    assert (rep.picks_processed, rep.picks_matched, rep.skus_not_found) == (3, 2, ["Y"])
+    rep = fulfilment.pick_report(lines, picks.union(picks)).first()
+    assert (rep.picks_processed, rep.picks_matched, rep.not_found, rep.success) == (3, 2, ["Y"], True)
 
 
 def test_attachment_names(spark):

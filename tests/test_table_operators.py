@@ -262,16 +262,15 @@ def test_similar_pairs_finds_every_pair_above_threshold(spark):
 
 
 def _all_scores(addresses, gazetteer):
-    """The plain definition: every entry of the same country and city scored for each address."""
+    """The plain definition: every entry of the same country scored for each address."""
     from orderlake.plans import fulfilment
 
     tok = fulfilment._tokens
     a = addresses.select("record_id", "country", "city",
                          tok(F.concat_ws(" ", "address", "city", "postcode", "country")).alias("_at"))
     g = gazetteer.select(F.col("label").alias("match_label"), F.col("country").alias("_gc"),
-                         F.lower(F.col("city")).alias("_gcity"),
                          tok(F.concat_ws(" ", "address", "city", "postcode", "country")).alias("_gt"))
-    j = a.join(g, (a["country"] == g["_gc"]) & (F.lower(a["city"]) == g["_gcity"]), "left")
+    j = a.join(g, a["country"] == g["_gc"], "left")
     score = F.try_divide(F.size(F.array_intersect("_at", "_gt")).cast("double"), F.size("_at"))
     return j.select("record_id", "match_label",
                     F.coalesce(F.when(F.col("match_label").isNotNull(), score), F.lit(0.0)).alias("c")).collect()
