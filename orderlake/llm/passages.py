@@ -63,6 +63,11 @@ def chosen_suffixes(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         yield first + at, count, position + at, h[position].view(np.int64)
 
 
+def _sorted(suffixes: DataFrame) -> DataFrame:
+    """Sorted sub-arrays. Equal leads of different texts are spread, as one lead may have most of the rows."""
+    return suffixes.repartition("head", "text_id").sortWithinPartitions("head", "run")
+
+
 def suffix_array(texts: DataFrame) -> DataFrame:
     """The chosen suffixes of ``(text_id, text)`` rows, in order of their leading bytes' hash.
 
@@ -81,7 +86,7 @@ def suffix_array(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a.astype(t)) for a, t in zip(arrays, (*["i8"] * 4, "i4", "i4"))],
                                              ["head", "run", "text_id", "start", "n", "lead"])
 
-    return texts.mapInArrow(run, _SUFFIX).repartition("head").sortWithinPartitions("head", "run")
+    return _sorted(texts.mapInArrow(run, _SUFFIX))
 
 
 class SuffixIndex:
@@ -102,7 +107,7 @@ class SuffixIndex:
         self.shared.append(storage.written(counts.where("n > 1").select("head"), "shared-leads"))
         size = 0
         while size in self.levels:
-            merged = array.unionByName(self.levels.pop(size)).repartition("head").sortWithinPartitions("head", "run")
+            merged = _sorted(array.unionByName(self.levels.pop(size)))
             array, size = storage.written(merged, "suffixes"), size + 1
         self.levels[size] = array
 
