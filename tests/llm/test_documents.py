@@ -45,7 +45,10 @@ def test_one_document_per_class_keeps_columns(documents, words):
     docs = documents(odd_rows(words))
     kept = simhash.one_per_class(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"]) == [1, 4, 5, 8, 9] or 7 in [r["doc_id"] for r in kept.collect()]
+    named = {r["doc_id"] for r in simhash.near_duplicates(docs).collect() if r["doc_id"] and r["doc_id"] == r["component_id"]}
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert sorted(i for i in ids if i) == sorted(named) and ids.count(None) == 1
+    assert {1, 4, 5, 8, 9} <= named and not named & {2, 3, 6}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
