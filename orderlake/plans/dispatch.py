@@ -78,8 +78,8 @@ def enrich_order_contacts(orders: DataFrame, customers: DataFrame, attrs: DataFr
         F.coalesce("contact_email", "billing_contact_email").alias("contact_email"))
 
 
-def orders_due(orders: DataFrame, customers: DataFrame, attrs: DataFrame, as_of: dt.date) -> DataFrame:
-    """Confirmed orders due on ``as_of`` or the day after with no valid warehouse link.
+def unlinked_due(orders: DataFrame, attrs: DataFrame, as_of: dt.date) -> DataFrame:
+    """Newest versions of the confirmed orders due on ``as_of`` or the day after with no valid warehouse link.
 
     A latest link that is soft-deleted, or has no id, makes the order due again.
     """
@@ -87,7 +87,12 @@ def orders_due(orders: DataFrame, customers: DataFrame, attrs: DataFrame, as_of:
         (clean_enum("state") == "confirmed")
         & F.col("fulfillment_date").between(F.lit(as_of), F.lit(as_of + dt.timedelta(days=1))))
     valid = order_links(attrs).filter("valid").select(F.col("order_id").alias("id"))
-    o = o.join(valid, "id", "left_anti")
+    return o.join(valid, "id", "left_anti")
+
+
+def orders_due(orders: DataFrame, customers: DataFrame, attrs: DataFrame, as_of: dt.date) -> DataFrame:
+    """Dispatch columns of the due orders (see ``unlinked_due``)."""
+    o = unlinked_due(orders, attrs, as_of)
     return enrich_order_contacts(o, latest_of(customers, DISPATCH_CUSTOMER_COLUMNS, order_by=BY_UPDATE), attrs)
 
 

@@ -3,11 +3,12 @@
 The order, customer and attribute version streams are read as one tagged stream. Each
 micro-batch appends its rows to per-table history folders (a replayed batch only adds
 copies, which the newest-version rule ignores), then a *tick* re-evaluates the due orders
-over the whole stored history and appends the ones not yet emitted with the same link
-version to the dispatch queue. A tick also runs when a trigger brings no new rows, since
-orders fall due as the date moves. The queue is append-only and keyed on
-(order id, link version), so a restart never emits a row twice, and an order whose link
-is later deleted is emitted again with the newer link version.
+over the stored history and appends the ones not yet emitted with the same link version
+to the dispatch queue. A clock source gives every trigger a batch, so orders that fall due
+as the date moves are emitted without new input. The queue is append-only and holds only
+(order id, link version): a restart never emits a row twice, an order whose link is later
+deleted is emitted again with the newer link version, and names or contacts that arrive
+after an order was emitted still reach its row, which is read from the current state.
 """
 
 from __future__ import annotations
@@ -17,22 +18,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans.dispatch import DISPATCH_AS_OF, order_links, orders_due
+from orderlake.plans.dispatch import DISPATCH_AS_OF, order_links, orders_due, unlinked_due
 from orderlake.session import checkpoint_root, prepare
 from orderlake.sources.tables import SCHEMAS
 from orderlake.streaming.dimension_sync import stream_table
 
 TABLES = ("order_versions", "customer_versions", "attribute_versions")
-QUEUE_SCHEMA = ("order_id string, link_version timestamp, order_number string, fulfillment_date date, "
-                "customer_name string, contact_name string, contact_email string")
+QUEUE_SCHEMA = "order_id string, link_version timestamp"
+DUE_COLUMNS = ("order_id", "link_version", "order_number", "fulfillment_date", "customer_name", "contact_name",
+               "contact_email")
 
 
 def tagged_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """The three version streams as one stream, each row in the struct column named by its table."""
+    """The three version streams as one stream, each row in the struct column named by its table.
+
+    One more row per trigger comes from a clock, so that a trigger without new input still has a batch.
+    """
     parts = [stream_table(spark, base, n, max_files).select(F.lit(n).alias("table"), F.struct("*").alias(n))
              for n in TABLES]
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select(F.lit("clock").alias("table"))
+    for p in parts:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
 
@@ -63,47 +68,51 @@ def read_queue(spark: SparkSession, queue: str) -> DataFrame:
 def due_now(spark: SparkSession, history_root: str, as_of: dt.date) -> DataFrame:
     """Orders due over the stored history, with their current link version."""
     o, c, a = (_history(spark, history_root, n) for n in TABLES)
-    due = orders_due(o, c, a, as_of)
     links = order_links(a).select("order_id", "link_version")
-    return due.join(links, "order_id", "left").select(*[f.split()[0] for f in QUEUE_SCHEMA.split(", ")])
+    return orders_due(o, c, a, as_of).join(links, "order_id", "left").select(*DUE_COLUMNS)
 
 
-def still_due(spark: SparkSession, history_root: str, queue: str, as_of: dt.date) -> DataFrame:
-    """Emitted queue rows that are due under the current history with the same link version."""
-    due = due_now(spark, history_root, as_of).select(F.col("order_id").alias("_o"),
-                                                     F.col("link_version").alias("_v"))
-    q = read_queue(spark, queue)
-    return q.join(due, (q["order_id"] == due["_o"]) & q["link_version"].eqNullSafe(due["_v"]), "left_semi")
+def _same_emission(queue: DataFrame, due: DataFrame):
+    """The queue's keys renamed, and the condition that one of them stands for a row of ``due``."""
+    emitted = queue.select(F.col("order_id").alias("_o"), F.col("link_version").alias("_v"))
+    return emitted, (due["order_id"] == emitted["_o"]) & due["link_version"].eqNullSafe(emitted["_v"])
 
 
-def dispatch_tick(spark: SparkSession, history_root: str, queue: str, as_of: dt.date) -> None:
-    """Emit due orders not yet in the queue with their current link version."""
+def emitted_due(spark: SparkSession, history_root: str, queue: str, as_of: dt.date) -> DataFrame:
+    """Due orders that were emitted with their current link version, as the history knows them now."""
     due = due_now(spark, history_root, as_of)
-    emitted = read_queue(spark, queue).select(F.col("order_id").alias("_o"), F.col("link_version").alias("_v"))
-    new = due.join(emitted, (due["order_id"] == emitted["_o"]) & due["link_version"].eqNullSafe(emitted["_v"]),
-                   "left_anti")
-    new.write.mode("append").parquet(queue)
+    return due.join(*_same_emission(read_queue(spark, queue), due), "left_semi")
+
+
+def dispatch_tick(spark: SparkSession, history_root: str, queue: str, as_of: dt.date | None = None) -> None:
+    """Emit due orders not yet in the queue with their current link version; ``as_of`` defaults to today."""
+    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
+    o, a = (_history(spark, history_root, n) for n in ("order_versions", "attribute_versions"))
+    links = order_links(a).select("order_id", "link_version")
+    due = unlinked_due(o, a, as_of).select(F.col("id").alias("order_id")).join(links, "order_id", "left")
+    due.join(*_same_emission(read_queue(spark, queue), due), "left_anti").write.mode("append").parquet(queue)
 
 
 def start_orders_due_stream(stream: DataFrame, history_root: str, queue: str, checkpoint: str,
-                            as_of: dt.date, available_now: bool = True):
+                            as_of: dt.date | None = None, every: str | None = None):
+    """Start the checkpointed stream: one run over what has arrived, or a trigger ``every`` interval ("1 hour").
+
+    Without ``as_of`` each trigger looks for the orders due on its own date.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, history_root)
         dispatch_tick(batch.sparkSession, history_root, queue, as_of)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def run_stream_orders_due(spark: SparkSession, base: str) -> DataFrame:
-    """Run the dispatch stream over the landed tables into a fresh queue and return the queue."""
+    """Run the dispatch stream over the landed tables into a fresh queue and return the orders it emitted."""
     import uuid
     prepare(spark)
     root = f"{checkpoint_root(spark)}/orders_due_stream/{uuid.uuid4().hex}"
     q = start_orders_due_stream(tagged_stream(spark, base), f"{root}/history", f"{root}/queue",
                                 f"{root}/checkpoint", DISPATCH_AS_OF)
     q.awaitTermination()
-    dispatch_tick(spark, f"{root}/history", f"{root}/queue", DISPATCH_AS_OF)
-    return still_due(spark, f"{root}/history", f"{root}/queue", DISPATCH_AS_OF)
+    return emitted_due(spark, f"{root}/history", f"{root}/queue", DISPATCH_AS_OF)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -82,33 +83,29 @@ def test_replayed_batch_leaves_copy_unchanged(spark, base, scratch):
 
 
 def test_orders_due_stream_emits_each_due_order_once(spark, scratch):
+    """Orders arrive before the customers they name, newest versions first, with replays and restarts."""
     big = data_dir("sf0.1")
     inputs = os.path.join(scratch, "in")
     staged = {n: split_table(big, inputs, n, 3) for n in od.TABLES}
     root = os.path.join(scratch, "due")
     as_of = dispatch.DISPATCH_AS_OF
 
-    def run():
-        q = od.start_orders_due_stream(od.tagged_stream(spark, inputs, max_files=1), root + "/history",
-                                       root + "/queue", root + "/checkpoint", as_of)
-        q.awaitTermination()
-        od.dispatch_tick(spark, root + "/history", root + "/queue", as_of)
+    def run(day=as_of):
+        od.start_orders_due_stream(od.tagged_stream(spark, inputs, max_files=1), root + "/history",
+                                   root + "/queue", root + "/checkpoint", day).awaitTermination()
+        return [tuple(r) for r in od.read_queue(spark, root + "/queue").collect()]
 
-    for n in od.TABLES:
-        release(staged[n], inputs, n, 1)
-    run()
+    release(staged["order_versions"], inputs, "order_versions", len(staged["order_versions"]))
+    assert run(as_of - dt.timedelta(days=3000)) == []
+    early = run()  # nothing new has arrived, only the date has moved
+    assert early
     for n in od.TABLES:
         release(staged[n], inputs, n, len(staged[n]))
     run()
-    run()
-    queue = od.read_queue(spark, root + "/queue")
-    keys = [(r.order_id, r.link_version) for r in queue.collect()]
-    assert len(keys) == len(set(keys))
+    keys = run()
+    assert len(keys) == len(set(keys)) and set(early) <= set(keys)
     o, c, a = (read_table(spark, big, n) for n in od.TABLES)
     due = dispatch.orders_due(o, c, a, as_of).join(
         dispatch.order_links(a).select("order_id", "link_version"), "order_id", "left")
-    final = {(r.order_id, r.link_version) for r in due.collect()}
-    assert final and final <= set(keys)
-    result = od.still_due(spark, root + "/history", root + "/queue", as_of)
-    assert {(r.order_id, r.link_version) for r in result.collect()} == final
-    assert result.count() == len(final)
+    want = rows_of_spark(due.select(*od.DUE_COLUMNS))
+    assert want and rows_of_spark(od.emitted_due(spark, root + "/history", root + "/queue", as_of)) == want
