@@ -158,15 +158,13 @@ LEGACY_COLUMNS = ("creator", "created_time", "status", "is_all_day", "is_flagged
 
 
 def merge_activity_exports(crm: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Link-flattened activities joined with the columns of a second, legacy export.
+    """Flattened activities, with their link names, joined with the columns of a second, legacy export.
 
     The two type columns become ``record_type`` (this export) and ``activity_type`` (the
     legacy one); unmatched legacy columns are ''.
     """
-    flat = flatten_by_links(crm)
-    acts = records_of(crm, "activities").select("id", "name", F.col("kind").alias("record_type"))
+    acts = flatten_activity_pages(crm).withColumnRenamed("type", "record_type").join(flatten_by_links(crm), "id")
     leg = legacy.select(F.col("id").alias("_lid"), F.col("type").cast("string").alias("activity_type"),
                         *[F.col(c).cast("string").alias(c) for c in LEGACY_COLUMNS]).dropDuplicates(["_lid"])
-    j = acts.join(flat, "id").join(leg, F.col("id") == F.col("_lid"), "left").drop("_lid")
-    return j.select("id", "name", "record_type", "contact_names", "account_names",
-                    *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("activity_type",) + LEGACY_COLUMNS])
+    j = acts.join(leg, F.col("id") == F.col("_lid"), "left").drop("_lid")
+    return j.select(*acts.columns, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("activity_type",) + LEGACY_COLUMNS])

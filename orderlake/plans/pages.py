@@ -34,32 +34,42 @@ LINE_SYNC_FIELDS = ("product_name", "variant_name", "variant_sku", "variant_case
 FEE_SYNC_FIELDS = ("type", "description", "amount", "percentage")
 
 
-def _text(c: Column) -> Column:
-    """Rich text cut to the page store's limit; blank text is left out."""
-    return F.when(F.coalesce(strip_ws(c), F.lit("")) != "", F.substring(c, 1, RICH_TEXT_LIMIT))
-
-
-def _prop(kind: str, value: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(F.lit(kind).alias("type"), value.alias(kind)))
-
-
-def order_pages(orders: DataFrame) -> DataFrame:
-    """Order payloads from current orders (typed columns as produced by ``current_orders``)."""
-    props = F.struct(
-        _prop("title", F.col("order_number")).alias("Order"),
-        _prop("select", F.col("state")).alias("State"),
-        _prop("select", F.col("fulfillment_type")).alias("Fulfillment"),
-        _prop("date", F.date_format("fulfillment_date", "yyyy-MM-dd")).alias("Fulfillment date"),
-        _prop("number", F.col("total").cast("double")).alias("Total"),
-        _prop("number", F.col("subtotal").cast("double")).alias("Subtotal"),
-        _prop("number", F.col("tax").cast("double")).alias("Tax"),
-        _prop("rich_text", _text(F.col("customer_notes"))).alias("Customer notes"),
-        _prop("rich_text", _text(F.col("internal_notes"))).alias("Internal notes"),
-        _prop("date", F.col("opened_at_local")).alias("Opened"),
-        _prop("rich_text", F.col("wms_sales_order_id")).alias("WMS order"),
-        _prop("checkbox", F.col("backorder_rescheduled")).alias("Backorder rescheduled"))
-    return orders.select(F.lit("order").alias("entity"), F.col("id").alias("source_id"),
-                         F.to_json(props).alias("payload"))
+# Page properties per entity: name, kind, and the fields that the value is made of.
+PROPERTIES = {
+    "order": (
+        ("Order", "title", "order_number"), ("State", "select", "state"), ("Fulfillment", "select", "fulfillment_type"),
+        ("Fulfillment date", "date", "fulfillment_date"), ("Net terms", "number", "net_terms"),
+        ("Historical", "checkbox", "historical"), ("Subtotal", "number", "subtotal"), ("Total", "number", "total"),
+        ("Tax", "number", "tax"), ("Fulfillment fee", "number", "fulfillment_fee"), ("Lines", "number", "line_items_count"),
+        ("Opened", "date", "opened_at_local"), ("Confirmed", "date", "confirmed_at_local"),
+        ("Completed", "date", "completed_at_local"), ("Cancelled", "date", "cancelled_at_local"),
+        ("Customer notes", "rich_text", "customer_notes"), ("Internal notes", "rich_text", "internal_notes"),
+        ("Invoice notes", "rich_text", "invoice_notes"), ("WMS order", "rich_text", "wms_sales_order_id"),
+        ("Invoice", "rich_text", "accounting_invoice_id"), ("Backorder rescheduled", "checkbox", "backorder_rescheduled"),
+        ("Location", "rich_text", "location_name"), ("Address", "rich_text", "location_address_line1"),
+        ("Address line 2", "rich_text", "location_address_line2"), ("City", "rich_text", "location_address_city"),
+        ("Region", "rich_text", "location_address_region_code"), ("Postal code", "rich_text", "location_address_postal_code"),
+        ("Contact name", "rich_text", "contact_name"), ("Contact email", "rich_text", "contact_email"),
+        ("Customer", "relation", "customer_page_id"), ("Contact", "relation", "contact_page_id")),
+    "line": (
+        ("Line", "title", "variant_sku", "product_name"), ("Product", "rich_text", "product_name"),
+        ("Variant", "rich_text", "variant_name"), ("SKU", "rich_text", "variant_sku"),
+        ("Case size", "number", "variant_case_size"), ("Unit", "rich_text", "variant_unit"),
+        ("Quantity", "number", "unit_quantity"), ("Unit price", "number", "unit_price"), ("Subtotal", "number", "subtotal"),
+        ("Total", "number", "total"), ("Tax", "number", "tax"), ("Tax rate", "number", "tax_rate"),
+        ("Stock cost", "number", "stock_cost"), ("Price rule", "rich_text", "price_rule_type"),
+        ("Price rule value", "rich_text", "price_rule_value"), ("Customer notes", "rich_text", "customer_notes"),
+        ("Internal notes", "rich_text", "internal_notes"), ("Invoice notes", "rich_text", "invoice_notes"),
+        ("Order", "relation", "order_page_id")),
+    "fee": (
+        ("Fee", "title", "description", "type"), ("Type", "select", "type"), ("Amount", "number", "amount"),
+        ("Percentage", "number", "percentage"), ("Order", "relation", "order_page_id")),
+}
+FEE_TYPES = ("service", "fulfillment", "discount")
+
+
+def _filled(c: str) -> Column:
+    return F.when(F.coalesce(strip_ws(c), F.lit("")) != "", F.col(c).cast("string"))
 
 
 def line_title(sku: Column, product: Column) -> Column:
@@ -69,33 +79,49 @@ def line_title(sku: Column, product: Column) -> Column:
     return F.coalesce(F.concat(s, F.lit(" — "), p), s, p, F.lit(TITLE_PLACEHOLDER))
 
 
-def line_pages(lines: DataFrame) -> DataFrame:
-    props = F.struct(
-        _prop("title", line_title(F.col("variant_sku"), F.col("product_name"))).alias("Line"),
-        _prop("rich_text", _text(F.col("variant_name"))).alias("Variant"),
-        _prop("number", F.col("unit_quantity")).alias("Quantity"),
-        _prop("number", F.col("unit_price").cast("double")).alias("Unit price"),
-        _prop("number", F.col("total").cast("double")).alias("Total"),
-        _prop("number", F.col("tax_rate")).alias("Tax rate"),
-        _prop("rich_text", _text(F.col("customer_notes"))).alias("Customer notes"))
-    return lines.select(F.lit("line").alias("entity"), F.col("id").alias("source_id"),
-                        F.to_json(props).alias("payload"))
+def _title(entity: str) -> Column:
+    if entity == "line":
+        return line_title(F.col("variant_sku"), F.col("product_name"))
+    return F.coalesce(_filled("description"), F.col("type")) if entity == "fee" else _filled("order_number")
 
 
-def fee_pages(fees: DataFrame) -> DataFrame:
-    props = F.struct(
-        _prop("title", F.coalesce(F.when(F.coalesce(F.col("description"), F.lit("")) != "", F.col("description")),
-                                  F.col("type"))).alias("Fee"),
-        _prop("select", F.when(F.col("type").isin("service", "fulfillment", "discount"), F.col("type"))).alias("Type"),
-        _prop("number", F.col("amount").cast("double")).alias("Amount"),
-        _prop("number", F.col("percentage")).alias("Percentage"))
-    return fees.select(F.lit("fee").alias("entity"), F.col("id").alias("source_id"),
-                       F.to_json(props).alias("payload"))
+def _value(kind: str, field: str) -> Column:
+    """A field as a property value; text is cut to the page store's limit, and blank text is no value."""
+    if kind == "number":
+        return F.col(field).try_cast("double")
+    if kind == "checkbox":
+        return F.col(field).cast("boolean")
+    return F.substring(_filled(field), 1, RICH_TEXT_LIMIT) if kind == "rich_text" else _filled(field)
+
+
+def payload(df: DataFrame, entity: str, changed: Column | None = None) -> Column:
+    """The page properties of each row of ``df`` as JSON; fields that ``df`` lacks are left out.
+
+    A full payload leaves out properties without a value. With ``changed``, an array of field names,
+    it is a patch: it holds the properties made of those fields, and one that lost its value has a
+    type and nothing else.
+    """
+    props = []
+    for name, kind, *fields in PROPERTIES[entity]:
+        if not set(fields) <= set(df.columns):
+            continue
+        value = _title(entity) if kind == "title" else _value(kind, fields[0])
+        if (entity, kind) == ("fee", "select"):
+            value = F.when(value.isin(*FEE_TYPES), value)
+        shown = value.isNotNull() if changed is None else F.arrays_overlap(changed, F.array(*map(F.lit, fields)))
+        props.append(F.when(shown, F.struct(F.lit(kind).alias("type"), value.alias(kind))).alias(name))
+    return F.to_json(F.struct(*props))
+
+
+def entity_pages(df: DataFrame, entity: str) -> DataFrame:
+    """``entity, source_id, payload`` for the current records of one entity."""
+    return df.select(F.lit(entity).alias("entity"), F.col("id").alias("source_id"), payload(df, entity).alias("payload"))
 
 
 def build_property_pages(orders: DataFrame, lines: DataFrame, fees: DataFrame) -> DataFrame:
     """Page payloads for current orders, live lines and fees, one row per record."""
-    return order_pages(orders).unionByName(line_pages(lines)).unionByName(fee_pages(fees))
+    return (entity_pages(orders, "order").unionByName(entity_pages(lines, "line"))
+            .unionByName(entity_pages(fees, "fee")))
 
 
 def resolve_relations(df: DataFrame, relations: Mapping[str, tuple[DataFrame, Column]],
@@ -121,6 +147,20 @@ def resolve_relations(df: DataFrame, relations: Mapping[str, tuple[DataFrame, Co
     return out.drop(*[f"_orphan_{n}" for n in names])
 
 
+def related_state(state: Mapping[str, DataFrame], id_maps: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Orders, lines and fees with the page ids of the records they point to, and their ``orphans``.
+
+    ``id_maps`` has the maps of ``order``, ``customer`` and ``contact``; contacts are keyed by their
+    e-mail address, trimmed and in lower case. A fee always belongs to an order.
+    """
+    email = F.lower(strip_ws("contact_email"))
+    to_order = {"order_page_id": (id_maps["order"], F.col("order_id"))}
+    return {"order": resolve_relations(state["order"], {"customer_page_id": (id_maps["customer"], F.col("customer_id")),
+                                                        "contact_page_id": (id_maps["contact"], email)}),
+            "line": resolve_relations(state["line"], to_order),
+            "fee": resolve_relations(state["fee"], to_order, blank_is_orphan=True)}
+
+
 def pending_rows(df: DataFrame, done: DataFrame, key: str = "source_id") -> DataFrame:
     """Rows not yet imported or archived, so a rerun resumes where the last stopped."""
     return df.join(done.select(F.col("source_id").alias(key)).distinct(), key, "left_anti")
@@ -179,8 +219,8 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
                run_id: str | None = None, imported: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Diff fresh state against the last committed run, scan ghosts, write change files, advance.
 
-    A run folder holds the change files, the new snapshot (Parquet and a CSV copy) and the
-    id map; it becomes the baseline only once its commit marker is written, after all
+    A run folder holds the change files, patches for updated pages (only the changed fields),
+    the new snapshot (Parquet and a CSV copy) and the id map; it becomes the baseline only once its commit marker is written, after all
     outputs. Run folders are numbered, so the baseline is the last run whatever its id.
     ``imported`` holds, per entity, the pages that the target has acknowledged since
     (``source_id``, ``page_id``); a record stays new until its page is among them.
@@ -217,6 +257,11 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
         changes.append(done)
         summaries.append(ops.sync_counts(done, entity))
         write_snapshot_csv(snap, f"{run}/snapshot_csv/{entity}")
+        if entity in PROPERTIES:
+            updated = (done.filter(F.col("change_type") == "updated").select("source_id", "changed_fields")
+                       .join(id_map, "source_id").join(snap.withColumnRenamed("id", "source_id"), "source_id"))
+            (updated.select("source_id", "page_id", payload(snap, entity, F.col("changed_fields")).alias("payload"))
+             .write.json(f"{run}/patches/{entity}"))
         gone = done.filter(F.col("change_type") == "ghost").select("source_id")
         id_map.join(gone, "source_id", "left_anti").write.parquet(f"{run}/id_map/{entity}")
     all_changes = changes[0]

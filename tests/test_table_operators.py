@@ -64,11 +64,7 @@ def test_flatten_pages_round_trips_built_payloads(spark):
     orders = spark.createDataFrame(
         [("o1", "ORD-1", "confirmed", 12.5, "first note"), ("o2", "ORD-2", None, None, "  ")],
         "id string, order_number string, state string, total double, customer_notes string")
-    for c, t in (("fulfillment_type", "string"), ("fulfillment_date", "date"), ("subtotal", "double"),
-                 ("tax", "double"), ("internal_notes", "string"), ("opened_at_local", "string"),
-                 ("wms_sales_order_id", "string"), ("backorder_rescheduled", "boolean")):
-        orders = orders.withColumn(c, F.lit(None).cast(t))
-    built = pages.order_pages(orders).select(F.col("source_id").alias("page_id"), F.col("payload").alias("properties"))
+    built = pages.entity_pages(orders, "order").select(F.col("source_id").alias("page_id"), F.col("payload").alias("properties"))
     spec = {"order_number": ("Order", "text"), "state": ("State", "select"), "total": ("Total", "number"),
             "notes": ("Customer notes", "text")}
     got = sorted(tuple(r) for r in exports.flatten_property_pages(built, spec).collect())
