@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from orderlake.llm import mixing, packing, passages, simhash, toxicity
+from orderlake.llm import mixing, packing, passages, quality, simhash, toxicity
 
 
 def odd_rows(words):
@@ -148,3 +148,24 @@ def test_toxicity_learns_words_and_stems_it_was_shown(documents, spark, words):
     assert 0 <= score[900] == score[901] < toxicity.THRESHOLD
     unlabelled = toxicity.train(docs, labels.limit(0))
     assert toxicity.scored(docs, unlabelled).where("toxicity > 0.01").count() == 0
+
+
+def test_quality_draw_keeps_text_like_the_target(documents, spark, words):
+    # Made-up junk: every fourth text has signs between its words.
+    rows = [(i, words(80, i).replace(" ", " %%% " if i % 4 == 0 else " "), "s") for i in range(600)] + [(900, None, None), (901, "", "s"), (None, "no id", "s")]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(0, 600, 3)] + [(900, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
+    found = quality.selected(documents(rows), labels).collect()
+    assert len(found) == len(rows)
+    known = [i for i in range(0, 600, 3) if zlib.crc32(str(i).encode()) % 4 != 2]
+    assert sum(r["kept"] for r in found) == round(len(rows) * np.mean([i % 4 > 0 for i in known]))
+    right = sum(r["kept"] == (r["doc_id"] % 4 > 0) for r in found if r["doc_id"] is not None and r["doc_id"] < 600)
+    assert right >= 0.95 * 600
+    assert all(r["log_weight"] == 0 for r in found if r["doc_id"] in (900, 901))
+    assert all(r["kept"] for r in quality.selected(documents(rows), labels.limit(0)).collect())
+
+
+def test_kth_largest_counts_ties(spark):
+    values = [float(v) for v in [*range(3000), *[7.5] * 40, -1e6, 1e9]]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    for k in (1, 2, 1500, 3000, 3020, len(values)):
+        assert quality.kth_largest(rows, "v", k) == sorted(values, reverse=True)[k - 1]
