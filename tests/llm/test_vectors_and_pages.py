@@ -36,6 +36,22 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
 
+def test_large_cells_are_compared_in_blocks(spark):
+    table = spark.createDataFrame(made_up(700), SCHEMA)
+    plain = {tuple(r) for r in vector_dedup.near_duplicates(table).collect()}
+    assert {tuple(r) for r in vector_dedup.near_duplicates(table, cell_vectors=60, block_vectors=50).collect()} == plain
+    cells = spark.createDataFrame([(1, i, 1, [1.0], 0, i % 4 > 0) for i in range(3000)], "label long, id long, copies long, vector array<double>, cell long, home boolean")
+    sizes = [r["count"] for r in vector_dedup._blocks(cells, 100).groupBy("block").count().collect()]
+    assert max(sizes) < 400 and sum(sizes) <= 3000 * 60
+
+
+def test_unrelated_vectors_are_copied_to_few_cells(spark):
+    # In 64 dimensions random vectors are about equally far from every pivot.
+    rows = [(i, v.tolist(), [i], 1, 1, i) for i, v in enumerate(np.random.default_rng(4).normal(size=(2000, 64)))]
+    distinct = spark.createDataFrame(rows, "id long, vector array<double>, ids array<long>, copies long, label long, key long")
+    assert vector_dedup._cells(distinct, 0.93, 20).count() <= vector_dedup.MOST_VISITS * len(rows)
+
+
 def test_search_recall_and_ties(spark):
     rows = made_up(3000, 2)
     table = spark.createDataFrame(rows, SCHEMA)
