@@ -123,11 +123,11 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, cell_
                     block_vectors: int = CELL_BLOCK) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings`` (``vec_id, embedding, label``).
 
-    Only rows with equal, non-null labels link. Rows that ``vectors.usable`` leaves out, and those
+    Only vectors of equal length with equal, non-null labels link. Rows that ``vectors.usable`` leaves out, and those
     without a label, link with nothing and are kept. An empty table gives no rows.
     """
     rows = storage.written(vectors.usable(embeddings.where("label IS NOT NULL AND vec_id IS NOT NULL")
-                                          .withColumn("label", F.col("label").cast("long"))), "vectors")
+                                          .withColumn("label", F.xxhash64(F.col("label").cast("long"), F.size("embedding")))), "vectors")
     distinct = vectors.distinct_vectors(rows, ["label"], 1)
     cells = storage.written(_cells(distinct, min_cosine, cell_vectors), "cells")
     found = storage.written(map_groups(_blocks(cells, block_vectors), "block", _links(min_cosine),

@@ -4,6 +4,7 @@ A vector is represented by the order in which it sees a fixed set of pivots, nea
 vector is posted in the inverted files of its nearest file pivots, and a query reads the files of
 its own. Within a file, candidates are ranked by the footrule distance between the two orders, and
 the best are compared by their true cosine. Pivots are a bounded sample; every vector is indexed.
+Vectors of each length have pivots and files of their own.
 """
 
 from __future__ import annotations
@@ -35,19 +36,22 @@ def _places(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return places
 
 
-def _posted(rows: DataFrame, pivots: np.ndarray, files: int) -> DataFrame:
-    """A row per vector and file it belongs to."""
+def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int]) -> DataFrame:
+    """A row per vector and file it belongs to; a length without pivots has no files."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = _places(vectors.matrix(batch.column("vector")), pivots[:files]) < POSTED
-            row, file = np.nonzero(nearest)
-            found = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(file), *found.columns], ["file", *found.schema.names])
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                if length in pivots:
+                    own = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                    row, file = np.nonzero(_places(vectors.matrix(own.column("vector")), pivots[length][:files[length]]) < POSTED)
+                    found = own.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([pa.array(int(length) * FILES + file), *found.columns], ["file", *found.schema.names])
 
     return rows.mapInArrow(run, rows.select(F.lit(0).cast("long").alias("file"), "*").schema)
 
 
-def _nearest(pivots: np.ndarray, neighbours: int):
+def _nearest(pivots: dict[int, np.ndarray], neighbours: int):
     """Per part of a file: the best candidates of each query that reads it."""
     def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
         parts = table.column("part").to_numpy()
@@ -58,7 +62,7 @@ def _nearest(pivots: np.ndarray, neighbours: int):
             queries, posts = np.flatnonzero(asks), np.flatnonzero(~asks)
             if not len(queries) or not len(posts):
                 continue
-            keys, places = rows.column("key").to_numpy(), _places(units, pivots)
+            keys, places = rows.column("key").to_numpy(), _places(units, pivots[units.shape[1]])
             keep = min(len(posts), max(RERANK_LEAST, int(len(posts) * RERANK_SHARE)))
             post_places, found = places[posts], []
             for q in queries:
@@ -79,8 +83,8 @@ def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOU
     """``query_id, rank, vec_id, score``: the nearest rows of ``embeddings`` for each of ``queries``.
 
     Both hold ``vec_id`` and ``embedding``; a query never finds its own vec_id. Rows that
-    ``vectors.usable`` leaves out take no part. Equal scores are ordered by vec_id. A table of up to
-    ``ROWS_PER_FILE`` different vectors is searched whole.
+    ``vectors.usable`` leaves out take no part, and a query finds vectors of its own length. Equal scores are ordered by vec_id. Up to
+    ``ROWS_PER_FILE`` different vectors of a length are searched whole.
     """
     spark = embeddings.sparkSession
     empty = F.lit(None).cast("long").alias("label")
@@ -88,11 +92,16 @@ def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOU
     asked = storage.written(vectors.usable(queries.where("vec_id IS NOT NULL").select("vec_id", "embedding", empty))
                             .select(F.col("vec_id").alias("query_id"), "key", "vector"), "queries")
     distinct = vectors.distinct_vectors(rows, [], neighbours + 1)
-    chosen = vectors.pivots(distinct, 1, PIVOTS)
-    if not chosen:
+    lengths = distinct.withColumn("length", F.size("vector"))
+    counts = {r["length"]: r["count"] for r in lengths.groupBy("length").count().collect()}
+    if not counts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pivots = vectors.matrix(pa.array([r["vector"] for r in chosen]))
-    files = min(FILES, max(1, distinct.count() // ROWS_PER_FILE), len(pivots))
+    place = F.row_number().over(Window.partitionBy("length").orderBy(F.xxhash64("key"), "key"))
+    chosen: dict[int, list] = {}
+    for row in lengths.withColumn("place", place).where(F.col("place") <= PIVOTS).orderBy("length", "place").select("length", "vector").collect():
+        chosen.setdefault(row["length"], []).append(row["vector"])
+    pivots = {length: vectors.matrix(pa.array(rows)) for length, rows in chosen.items()}
+    files = {length: min(FILES, max(1, counts[length] // ROWS_PER_FILE), len(rows)) for length, rows in pivots.items()}
     posts = storage.written(_posted(distinct.select("key", "vector"), pivots, files), "postings")
     probes = _posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files)
     # A file with many postings is split into parts, and its queries read every part.

@@ -14,14 +14,12 @@ MAX_PIVOTS = 1024
 def usable(embeddings: DataFrame) -> DataFrame:
     """``vec_id, label, vector, key`` of the rows that can be compared.
 
-    Vectors that are null, zero or hold null or non-finite components take no part, and neither do
-    those whose length is not the table's commonest one. ``key`` is equal for equal vectors.
+    Vectors that are null, zero or hold null or non-finite components take no part. Only
+    vectors of equal length can be compared with each other. ``key`` is equal for equal vectors.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-                      & F.exists("vector", lambda x: x != 0))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (common["n"] if common else 0)).withColumn("key", F.xxhash64("vector"))
+    return rows.where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+                      & F.exists("vector", lambda x: x != 0)).withColumn("key", F.xxhash64("vector"))
 
 
 def pivots(distinct: DataFrame, rows_per_pivot: int, most: int = MAX_PIVOTS) -> list:

@@ -52,6 +52,17 @@ def test_unrelated_vectors_are_copied_to_few_cells(spark):
     assert vector_dedup._cells(distinct, 0.93, 20).count() <= vector_dedup.MOST_VISITS * len(rows)
 
 
+def test_vectors_of_every_length_take_part(spark):
+    rows = made_up(600)[:600]
+    short = [(10_000 + i, v[:12], label, "x", 1) for i, v, label, _, _ in rows[:300]]
+    both, alone = spark.createDataFrame(rows + short, SCHEMA), spark.createDataFrame(short, SCHEMA)
+    of_short = lambda found, name: sorted(tuple(r) for r in found.where(f"{name} >= 10000").collect())
+    links = of_short(vector_dedup.near_duplicates(both), "vec_id")
+    assert links == of_short(vector_dedup.near_duplicates(alone), "vec_id") and any(r[1] for r in links)
+    near = of_short(vector_search.search(both, both.where("vec_id % 50 = 0")), "query_id")
+    assert near == of_short(vector_search.search(alone, alone.where("vec_id % 50 = 0")), "query_id") and len(near) == 30
+
+
 def test_search_recall_and_ties(spark):
     rows = made_up(3000, 2)
     table = spark.createDataFrame(rows, SCHEMA)
