@@ -9,6 +9,7 @@ tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -48,16 +49,27 @@ LABELLED_PAGES = (
     <p>+Then lift the wheel out and clean the axle with a dry cloth before you put any oil on it.</p></main>
     <aside><p>About the author, who has mended clocks for most of a long and rather quiet life.</p></aside></body>""",
     """<body><p><a href=/>Start</a> <a href=/k>Contact</a></p><p>Short line</p><p>Menu</p><p><a href=/l>Log in here</a></p></body>""",
+    """<body><div class="content-sidebar-wrap"><main><h1>+Salt from the marsh</h1><p>+The pans are filled in spring and left to the sun until autumn.</p></main>
+    <div class="sidebar"><p>Write to us if you have seen the marsh in winter and want to tell others.</p></div></div></body>""",
 )
 
 
 class _Blocks(HTMLParser):
-    """Collects ``[text, words, linked words, aside, article]`` per block in page order."""
+    """Collects ``[text, words, linked words, aside, article]`` per block in page order.
+
+    A name such as "sidebar" marks an element as an aside, unless it wraps the page's main element,
+    its first article or most of its words.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
         self.open: list[tuple[str, bool, bool, bool]] = []
+        self.named: list[tuple[int, int]] = []  # place in ``open`` and number of each open element with such a name
+        self.inside: list[tuple[int, ...]] = []  # those numbers, per block
+        self.wrappers: set[int] = set()
+        self.names = 0
+        self.articles = 0
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
@@ -70,8 +82,20 @@ class _Blocks(HTMLParser):
         if words:
             aside, article, _ = self._here()
             self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), aside, article))
+            self.inside.append(tuple(number for _, number in self.named))
         self.text, self.linked = [], 0
 
+    def finish(self) -> None:
+        """End the page and settle which named elements are asides."""
+        self.close()
+        self.end_block()
+        words = Counter()
+        for block, numbers in zip(self.blocks, self.inside):
+            words.update(dict.fromkeys(numbers, block[1]))
+        total = sum(b[1] for b in self.blocks)
+        asides = {number for number, n in words.items() if number not in self.wrappers and 2 * n <= total}
+        self.blocks = [(*b[:3], b[3] or not asides.isdisjoint(numbers), b[4]) for b, numbers in zip(self.blocks, self.inside)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
@@ -85,8 +109,13 @@ class _Blocks(HTMLParser):
             aside, article, silent = self._here()
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             hidden = any(k == "hidden" for k, _ in attrs)
-            self.open.append((tag, aside or tag in ASIDE or hidden or bool(names and tag != "body" and ASIDE_NAMES.search(names)),
-                              article or tag in ARTICLE, silent or tag in SILENT))
+            if names and tag != "body" and ASIDE_NAMES.search(names):
+                self.named.append((len(self.open), self.names))
+                self.names += 1
+            if tag == "main" or tag == "article" and not self.articles:
+                self.wrappers.update(number for _, number in self.named)
+            self.articles += tag == "article"
+            self.open.append((tag, aside or tag in ASIDE or hidden, article or tag in ARTICLE, silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -97,6 +126,8 @@ class _Blocks(HTMLParser):
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 del self.open[at:]
+                while self.named and self.named[-1][0] >= at:
+                    self.named.pop()
                 break
             if tag in INLINE or tag == "p" and self.open[at][0] != "p" and self.open[at][0] not in INLINE:
                 break
@@ -112,8 +143,7 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     """Texts of a page's blocks, and their features: words, link density, both of the neighbours, aside, article."""
     parser = _Blocks()
     parser.feed(html or "")
-    parser.close()
-    parser.end_block()
+    parser.finish()
     own = np.array([(n, linked / n) for _, n, linked, _, _ in parser.blocks]).reshape(-1, 2)
     edge = np.zeros((1, 2))
     places = np.array([b[3:] for b in parser.blocks], float).reshape(-1, 2)

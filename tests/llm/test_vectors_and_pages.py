@@ -107,6 +107,18 @@ def test_main_text_of_a_page_unlike_the_labelled_ones(spark):
     assert found[1]["n_chars"] == len(found[1]["text"]) and (found[2]["text"], found[3]["n_chars"]) == ("", 0)
 
 
+def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
+    tree = extraction.trained_tree()
+    text = "<p>The mill has turned since early spring and grinds for the whole valley.</p><p>It rests on Sundays.</p>"
+    want = "The mill has turned since early spring and grinds for the whole valley.\nIt rests on Sundays."
+    side = '<div class="sidebar"><p>Other tales that people of the valley like to tell.</p></div>'
+    for page in (f'<div class="content-sidebar-wrap"><article>{text}</article>{side}</div>', f'<div class="has-sidebar"><main>{text}</main></div>{side}',
+                 f'<article class="social header">{text}<div class="comments"><article><p>I have seen it turn with my own eyes.</p></article></div></article>'):
+        assert extraction.main_text(f"<body>{page}</body>", tree) == want
+    texts, features = extraction.text_blocks(f'<body><div class="has-sidebar"><div>{text}</div>{side}</div></body>')
+    assert features[:, 4 + 2].tolist() == [0, 0, 1]
+
+
 def test_url_rules_longest_wins_and_mined_rules_extend_the_list(spark):
     urls = ["http://www.Example.com/en/1", "https://a.example.com/en/x?q=1", "http://notexample.com/en/", "http://x.net/fr/2#a", "ftp://b.org", "no scheme",
             None, "http://example.com", "http://q.com?x://y/en/"]
