@@ -24,6 +24,7 @@ FILES = 64
 ROWS_PER_FILE = 256
 POSTED = 8
 PART_ROWS = 8192
+QUERY_ROWS = 2048
 RERANK_SHARE = 0.04
 RERANK_LEAST = 1000
 
@@ -52,7 +53,7 @@ def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int
 
 
 def _nearest(pivots: dict[int, np.ndarray], neighbours: int):
-    """Per part of a file: the best candidates of each query that reads it."""
+    """Per part of a file and block of queries: the best candidates of each query."""
     def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
         parts = table.column("part").to_numpy()
         for part in np.unique(parts):
@@ -79,7 +80,7 @@ def _nearest(pivots: dict[int, np.ndarray], neighbours: int):
     return run
 
 
-def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest rows of ``embeddings`` for each of ``queries``.
 
     Both hold ``vec_id`` and ``embedding``; a query never finds its own vec_id. Rows that
@@ -103,13 +104,17 @@ def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOU
     pivots = {length: vectors.matrix(pa.array(rows)) for length, rows in chosen.items()}
     files = {length: min(FILES, max(1, counts[length] // ROWS_PER_FILE), len(rows)) for length, rows in pivots.items()}
     posts = storage.written(_posted(distinct.select("key", "vector"), pivots, files), "postings")
-    probes = _posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files)
-    # A file with many postings is split into parts, and its queries read every part.
-    sizes = F.broadcast(posts.groupBy("file").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")))
-    number = lambda part: (F.col("file") * (1 << 32) + part).alias("part")
-    parts = posts.join(sizes, "file").select(number(F.pmod(F.xxhash64("key", "file"), "parts")), F.lit(False).alias("asks"), "key", "vector")
-    reads = (probes.join(sizes, "file").withColumn("n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select(number(F.col("n")), F.lit(True).alias("asks"), "key", "vector"))
+    probes = storage.written(_posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files), "probes")
+    # A file's postings are split into parts and its queries into blocks; every block reads every part.
+    sizes = F.broadcast(posts.groupBy("file").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+                        .join(probes.groupBy("file").agg(F.ceil(F.count("*") / query_rows).alias("blocks")), "file"))
+    own = lambda n: F.pmod(F.xxhash64("key", "file"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    number = F.xxhash64("file", "i", "j").alias("part")
+    parts = (posts.join(sizes, "file").withColumn("i", own("parts")).withColumn("j", every("blocks"))
+             .select(number, F.lit(False).alias("asks"), "key", "vector"))
+    reads = (probes.join(sizes, "file").withColumn("i", every("parts")).withColumn("j", own("blocks"))
+             .select(number, F.lit(True).alias("asks"), "key", "vector"))
     near = map_groups(parts.unionByName(reads), "part", _nearest(pivots, neighbours), "query long, key long, score double")
     near = near.groupBy("query", "key").agg(F.max("score").alias("score"))
     ids = distinct.select("key", F.explode("ids").alias("vec_id"))

@@ -63,6 +63,12 @@ def test_vectors_of_every_length_take_part(spark):
     assert near == of_short(vector_search.search(alone, alone.where("vec_id % 50 = 0")), "query_id") and len(near) == 30
 
 
+def test_search_in_query_blocks_finds_the_same(spark):
+    table = spark.createDataFrame(made_up(900, 3), SCHEMA)
+    found = [{tuple(r) for r in vector_search.search(table, table, query_rows=n).collect()} for n in (100, 100_000)]
+    assert found[0] == found[1]
+
+
 def test_search_recall_and_ties(spark):
     rows = made_up(3000, 2)
     table = spark.createDataFrame(rows, SCHEMA)
