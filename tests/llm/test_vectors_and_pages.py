@@ -125,6 +125,13 @@ def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
     assert features[:, 4 + 2].tolist() == [0, 0, 1]
 
 
+def test_rules_are_mined_on_deep_path_parts(spark):
+    listed = [(i, f"http://bad.example.com/en/{i}/x/ads/{i}") for i in range(40)] + [(i, f"http://fine.org/de/{i}/x/news") for i in range(50, 90)]
+    rows = [*listed, (99, "http://other.org/a/b/ads/7"), (98, "http://other.org/a/b/news/7")]
+    verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judged(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert (verdicts[99], verdicts[98]) == ("block", "allow")
+
+
 def test_url_rules_longest_wins_and_mined_rules_extend_the_list(spark):
     urls = ["http://www.Example.com/en/1", "https://a.example.com/en/x?q=1", "http://notexample.com/en/", "http://x.net/fr/2#a", "ftp://b.org", "no scheme",
             None, "http://example.com", "http://q.com?x://y/en/"]
