@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.llm import mixing, packing, passages, simhash, storage, toxicity
 
+PASSAGE = passages.Match(51, words=True)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
@@ -22,8 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that other documents share; a document keeps the rest of its text."""
-    return passages.deduplicated_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of over 50 words that occur more than once; a document keeps the rest of its text."""
+    return passages.deduplicated_documents(docs, PASSAGE).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

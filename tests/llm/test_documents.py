@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from orderlake.llm import mixing, packing, passages, quality, simhash, toxicity
 
 
@@ -70,6 +71,18 @@ def test_repeated_passages_equal_brute_force(documents, words):
     assert Counter((r["doc_id"], bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found) == expected
 
 
+def test_pipeline_cuts_passages_of_over_fifty_words(spark, documents, words):
+    # Made-up short words: 51 of them stay far below 400 bytes. The last pair has no spaces.
+    short = lambda n, seed: " ".join(w[:4] for w in words(n, seed).split())
+    long, brief, signs = short(51, 70), short(50, 71), "".join(chr(0x4e00 + 37 * i % 5000) for i in range(60))
+    rows = [(1, f"{words(70, 1)} é {long} {words(30, 2)}", "x"), (2, f"{words(9, 3)} {long.replace(' ', chr(10))}", "x"),
+            (3, f"{words(70, 4)} {brief} {words(30, 5)}", "x"), (4, f"{words(9, 6)} {brief} end", "x"),
+            (5, f"前{signs}後", "x"), (6, f"右{signs}左", "x"), (7, None, "x")]
+    assert len(long) < 400
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, documents(rows), "").collect()}
+    assert found == {1: f"{words(70, 1)} é {words(30, 2)}", 2: words(9, 3) + " ", 3: rows[2][1], 4: rows[3][1], 5: "前後", 6: "右左", 7: ""}
+
+
 def test_mix_takes_each_target(documents, words):
     rows = odd_rows(words) + [(50 + i, words(200, i), "abc"[i % 3]) for i in range(30)]
     found = [r.asDict() for r in mixing.taken_words(mixing.mix(documents(rows), block_words=16)).collect()]
