@@ -5,6 +5,8 @@ All of these are built-in Spark expressions, so they stay inside generated code.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,18 @@ def normalize_product_name(c) -> Column:
     return F.regexp_replace(F.lower(col(c)), PACK_3X3, "3x3")
 
 
+def label_of_prefix(c, labels: Mapping[str, str]) -> Column:
+    """The label of the longest prefix in ``labels`` that the text begins with, else the text itself.
+
+    The prefixes are a map that is asked once per length, the longest first, however many there are.
+    """
+    if not labels:
+        return col(c)
+    index = F.create_map(*[F.lit(part) for pair in labels.items() for part in pair])
+    lengths = sorted({len(prefix) for prefix in labels}, reverse=True)
+    return F.coalesce(*[F.try_element_at(index, F.left(col(c), F.lit(n))) for n in lengths], col(c))
+
+
 def plain_number(c) -> Column:
     """The trimmed text as a double when it is a plain decimal number, else null."""
     t = strip_ws(c)

@@ -9,19 +9,22 @@ partial sums that also absorb the hot buyer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import (Quarter, as_date, fiscal_columns, previous_quarter,
                                           quarter_end, quarter_of)
-from orderlake.functions.text import strip_ws
+from orderlake.functions.text import label_of_prefix, strip_ws
 from orderlake.functions.values import exact, rounded
 from orderlake.session import prepare
 from orderlake.sources.tables import read_table
 
 REPORT_AS_OF = dt.date(2025, 11, 15)
 LEDGER_WINDOW = (dt.date(2025, 7, 1), dt.date(2025, 12, 31))
+# How an item's name begins, and the name that all such items go by.
+ITEM_ALIASES = {"coconut cream": "coconut cream 20kg"}
 
 
 def _in(c: str, q: Quarter) -> Column:
@@ -139,24 +142,46 @@ def quarter_review(sales: DataFrame, forecast: DataFrame, as_of) -> DataFrame:
                     rounded("pf", 3).alias("prior_forecast_kg"))
 
 
-def forecast_actual_ledger(sales: DataFrame, forecast: DataFrame, first: dt.date,
-                           last: dt.date) -> DataFrame:
-    """Forecast and actual kilograms stacked by customer name, item, quarter end and type."""
-    def item() -> Column:
-        return F.lower(strip_ws("item_name"))
-
-    a = (sales.filter(F.col("txn_date").between(F.lit(first), F.lit(last)) & (F.col("qty_kg") > 0))
-         .select("customer_name", item().alias("item"), quarter_end("txn_date").alias("quarter_end"),
-                 F.lit("actual").alias("type"), exact("qty_kg").alias("kg")))
-    f = (forecast.filter(F.col("forecast_month").between(F.lit(first), F.lit(last))
-                         & F.col("forecast_qtykg").isNotNull())
-         .select("customer_name", item().alias("item"),
-                 quarter_end("forecast_month").alias("quarter_end"),
-                 F.lit("forecast").alias("type"), exact("forecast_qtykg").alias("kg")))
-    return (a.unionByName(f).groupBy("customer_name", "item", "quarter_end", "type")
+def item_family(aliases: Mapping[str, str] = ITEM_ALIASES) -> Column:
+    """Item name trimmed and lower-cased, with differently named packs of one product under one name."""
+    return label_of_prefix(F.lower(strip_ws("item_name")), aliases)
+
+
+def _kilograms(sales: DataFrame, forecast: DataFrame, customer: str, item: Column) -> DataFrame:
+    """Sold and forecast kilograms stacked, per ``customer``, item, quarter end and type."""
+    a = sales.filter(F.col("qty_kg") > 0).select(
+        customer, item.alias("item"), quarter_end("txn_date").alias("quarter_end"), F.lit("actual").alias("type"), exact("qty_kg").alias("kg"))
+    f = forecast.filter(F.col("forecast_qtykg").isNotNull()).select(
+        customer, item.alias("item"), quarter_end("forecast_month").alias("quarter_end"), F.lit("forecast").alias("type"),
+        exact("forecast_qtykg").alias("kg"))
+    return a.unionByName(f)
+
+
+def forecast_actual_ledger(sales: DataFrame, forecast: DataFrame, first: dt.date, last: dt.date,
+                           aliases: Mapping[str, str] | None = None, customers: Sequence[str] = ()) -> DataFrame:
+    """Forecast and actual kilograms stacked by customer name, item, quarter end and type.
+
+    ``aliases`` gives items that begin alike one name, and ``customers`` keeps only those customer names.
+    """
+    a = sales.filter(F.col("txn_date").between(F.lit(first), F.lit(last)))
+    f = forecast.filter(F.col("forecast_month").between(F.lit(first), F.lit(last)))
+    if customers:
+        a, f = (side.filter(F.col("customer_name").isin(list(customers))) for side in (a, f))
+    return (_kilograms(a, f, "customer_name", item_family(aliases or {})).groupBy("customer_name", "item", "quarter_end", "type")
             .agg(rounded(F.sum("kg"), 3).alias("kg")))
 
 
+def forecast_accuracy(sales: DataFrame, forecast: DataFrame, aliases: Mapping[str, str] = ITEM_ALIASES) -> DataFrame:
+    """Forecast against actual kilograms per customer, item family and calendar quarter, from either side.
+
+    Credits and lines without a weight don't count as sold; every forecast row counts.
+    """
+    g = _kilograms(sales, forecast, "customer_id", item_family(aliases)).groupBy("customer_id", "item", "quarter_end").agg(
+        *[F.coalesce(F.sum(F.when(F.col("type") == kind, F.col("kg"))), F.lit(0)).alias(kind) for kind in ("forecast", "actual")])
+    return g.select("customer_id", "item", "quarter_end", rounded("forecast", 3).alias("forecast_kg"),
+                    rounded("actual", 3).alias("actual_kg"), rounded(F.col("actual") - F.col("forecast"), 3).alias("gap_kg"))
+
+
 def publish_report_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Register a report under ``name`` for SQL users and return the named view."""
     df.createOrReplaceTempView(name)
@@ -212,3 +237,7 @@ def run_quarter_review(spark: SparkSession, base: str) -> DataFrame:
 
 def run_forecast_actual_ledger(spark: SparkSession, base: str) -> DataFrame:
     return forecast_actual_ledger(*_sf(spark, base), *LEDGER_WINDOW)
+
+
+def run_forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    return forecast_accuracy(*_sf(spark, base))

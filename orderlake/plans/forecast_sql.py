@@ -77,3 +77,17 @@ WITH r AS (
     AND forecast_qtykg IS NOT NULL)
 SELECT customer_name, item, quarter_end, type, round(sum(kg), 3) AS kg FROM r GROUP BY 1, 2, 3, 4
 """
+
+FORECAST_ACCURACY = """
+WITH kg AS (
+    SELECT customer_id, item_name, txn_date AS day, 0 AS forecast, qty_kg::DECIMAL(24, 6) AS actual FROM invoice_lines WHERE qty_kg > 0
+    UNION ALL
+    SELECT customer_id, item_name, forecast_month, forecast_qtykg::DECIMAL(24, 6), 0 FROM forecast_months WHERE forecast_qtykg IS NOT NULL),
+named AS (
+    SELECT customer_id, lower(trim(item_name)) AS name, (date_trunc('quarter', day) + INTERVAL 3 MONTH - INTERVAL 1 DAY)::DATE AS quarter_end,
+        forecast, actual FROM kg)
+SELECT customer_id, CASE WHEN name LIKE 'coconut cream%' THEN 'coconut cream 20kg' ELSE name END AS item, quarter_end,
+    round(sum(forecast), 3)::DOUBLE AS forecast_kg, round(sum(actual), 3)::DOUBLE AS actual_kg,
+    round(sum(actual) - sum(forecast), 3)::DOUBLE AS gap_kg
+FROM named GROUP BY ALL
+"""

@@ -2,46 +2,33 @@
 against what each customer was last charged.
 
 A price list holds one row per customer, variant and ``effective_from`` instant. Lines
-take the newest entry in force when their order was opened (an as-of join: an equi join
-on customer and variant with a time residual, then the newest match per line); a price
-on the line itself wins. The audit compares each customer's current listed price with
-the price on their most recent order line for that variant, found with one aggregation
-(``max_by`` over the order time), so a customer with a large share of all lines is
-reduced map-side instead of being sorted in one task.
+take the newest entry in force when their order was opened; a price on the line itself
+wins. The audit compares each customer's current listed price with the price on their
+most recent order line for that variant, found with one aggregation (``max_by`` over the
+order time), so a customer with a large share of all lines is reduced map-side instead of
+being sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.values import cents_to_money
+from orderlake.operators.asof import in_force
 from orderlake.operators.versions import latest_of, latest_version, live_children
 
 PRICE_TOLERANCE = 0.005
 
 
-def price_lines(lines: DataFrame, price_list: DataFrame, line_key: str = "id",
-                customer: str = "customer_id", variant: str = "variant_id",
+def price_lines(lines: DataFrame, price_list: DataFrame, customer: str = "customer_id", variant: str = "variant_id",
                 ordered_at: str = "opened_at", own_price: str = "unit_price") -> DataFrame:
     """Lines with ``list_price`` (the entry in force at ``ordered_at``), ``price`` (the
     line's own price, else the listed one) and ``price_source`` ('line', 'list' or null).
-
-    Both sides shuffle on customer and variant; adaptive execution turns the join into a
-    broadcast once it has measured a small price list, and splits a hot pair otherwise.
-    The price list is not counted up front, since it is usually derived and would be
-    computed twice.
     """
-    p = price_list.select(F.col(customer).alias("_pc"), F.col(variant).alias("_pv"),
-                          F.col("effective_from").alias("_eff"), F.col("price").alias("_lp"))
-    cond = ((F.col(customer) == F.col("_pc")) & (F.col(variant) == F.col("_pv"))
-            & (F.col("_eff") <= F.col(ordered_at)))
-    j = lines.join(p, cond, "left")
-    w = Window.partitionBy(line_key).orderBy(F.col("_eff").desc_nulls_last(), F.col("_lp").desc_nulls_last())
-    best = j.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    source = F.when(F.col(own_price).isNotNull(), F.lit("line")).when(F.col("_lp").isNotNull(), F.lit("list"))
-    return best.select(*lines.columns, F.col("_lp").alias("list_price"),
-                       F.coalesce(F.col(own_price), F.col("_lp")).alias("price"), source.alias("price_source"))
+    out = in_force(lines, price_list, [customer, variant], ordered_at, "effective_from", "price", "list_price")
+    source = F.when(F.col(own_price).isNotNull(), F.lit("line")).when(F.col("list_price").isNotNull(), F.lit("list"))
+    return out.select("*", F.coalesce(F.col(own_price), F.col("list_price")).alias("price"), source.alias("price_source"))
 
 
 def last_order_prices(lines: DataFrame, orders: DataFrame) -> DataFrame:
