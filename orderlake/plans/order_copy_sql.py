@@ -1,0 +1,14 @@
+"""Reference SQL for the stored copy of the order book."""
+
+from orderlake.plans.orderbook_sql import latest
+
+UPSERT_BY_KEY = f"""
+WITH versions AS (
+    SELECT *, synced_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' AS early FROM order_versions),
+sides AS (SELECT id, bool_or(early) AS stored, bool_or(NOT early) AS updated FROM versions GROUP BY id),
+newest AS (
+    SELECT * EXCLUDE (early) FROM versions QUALIFY {latest('order_versions')})
+SELECT n.*, coalesce(strftime(fulfillment_date, '%Y-%m'), 'none') AS fulfillment_month,
+    CASE WHEN NOT updated THEN 'kept' WHEN stored THEN 'replaced' ELSE 'added' END AS change
+FROM newest n JOIN sides USING (id)
+"""
