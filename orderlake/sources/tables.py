@@ -57,6 +57,7 @@ SCHEMAS: dict[str, str] = {
     "picks": "seq bigint, order_id string, sku string, lot string, expiry date, status string",
     "stops": "stop_id bigint, depot_id string, route_date date, order_id string, label string, "
     "longitude double, latitude double, confidence double",
+    "depots": "depot_id string, name string, longitude double, latitude double",
 }
 
 # Tables whose size is fixed by the business (a catalogue, a cost sheet) rather than
