@@ -16,28 +16,26 @@ def in_force(rows: DataFrame, entries: DataFrame, keys: Sequence[str], at: str,
     with the same keys and time the greatest value counts. A row with a null key or time, or without an
     earlier entry, has null.
 
-    The different times of the rows and the entries are stacked on one timeline per key, along which
-    the last entry is carried forward, so no row is joined with every earlier entry. The timeline is
-    carried in two steps, within each ``period`` and from period to period, so a key that most rows
-    share is split over as many tasks as there are periods.
+    Rows and entries are stacked on one timeline per key and ``period``, along which the last entry is
+    carried forward, so no row is joined with every earlier entry, and a key that most rows share is
+    split over as many tasks as there are periods. A row before the first entry of its period takes the
+    last one of the nearest period that has any.
     """
     keys = list(keys)
-    clock = F.col("_time").cast("timestamp")
-    asked = rows.select(*keys, F.col(at).alias("_time"), F.lit(None).cast(entries.select(F.struct(F.col(value).alias("v"))).schema[0].dataType)
-                        .alias("_entry"))
-    known = entries.select(*keys, F.col(since).alias("_time"), F.struct(F.col(value).alias("v")).alias("_entry"))
-    line = (asked.unionByName(known).filter(F.col("_time").isNotNull()).na.drop(subset=keys)
-            .groupBy(*keys, "_time").agg(F.max("_entry").alias("_entry"))
-            .withColumn("_period", F.date_trunc(period, clock)))
-    ends = line.groupBy(*keys, "_period").agg(
-        F.max_by("_entry", F.when(F.col("_entry").isNotNull(), F.col("_time"))).alias("_entry"))
-    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select(*keys, "_period", F.last("_entry", ignorenulls=True).over(earlier).alias("_before"))
-    within = Window.partitionBy(*keys, "_period").orderBy("_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = line.withColumn("_entry", F.last("_entry", ignorenulls=True).over(within)).join(ends, [*keys, "_period"])
-    carried = carried.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_time",
-                             F.coalesce("_entry", "_before")["v"].alias(name)).filter(F.col(name).isNotNull())
-    same = F.col(at) == F.col("_time")
+    known = (entries.select(*keys, F.col(since).alias("_time"), F.col(value).alias("_value")).na.drop(subset=[*keys, "_time"])
+             .groupBy(*keys, "_time").agg(F.max("_value").alias("_value")))
+    period_of = F.date_trunc(period, F.col("_time").cast("timestamp")).alias("_period")
+    # A struct tells an entry without a value from no entry.
+    entry = F.struct(F.col("_value").alias("v")).alias("_entry")
+    line = (rows.withColumns({"_time": F.col(at), "_row": F.lit(True)})
+            .unionByName(known.select(*keys, "_time", entry), allowMissingColumns=True).withColumn("_period", period_of))
+    so_far = Window.partitionBy(*keys, "_period").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = line.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far)).filter("_row")
+    last = known.groupBy(*keys, period_of).agg(F.max_by("_value", "_time").alias("_value"))
+    later = F.lead("_period").over(Window.partitionBy(*keys).orderBy("_period"))
+    last = last.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_period").alias("_from"), later.alias("_to"),
+                       F.struct(F.col("_value").alias("v")).alias("_before"))
+    found = (F.col("_period") > F.col("_from")) & (F.col("_to").isNull() | (F.col("_period") <= F.col("_to")))
     for i, k in enumerate(keys):
-        same = same & (F.col(k) == F.col(f"_k{i}"))
-    return rows.join(carried, same, "left").select(*rows.columns, name)
+        found = found & (F.col(k) == F.col(f"_k{i}"))
+    return carried.join(last, found, "left").select(*rows.columns, F.coalesce("_entry", "_before")["v"].alias(name))
