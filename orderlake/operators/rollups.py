@@ -3,7 +3,7 @@
 ``period_sums`` is one aggregation with a map-side partial step per group key, so a hot
 customer is summed in every task before the shuffle. ``value_changes`` compares each row
 with the one before it within its key, after removing repeated rows. ``batch_slice`` takes
-the next batch of a work table in a total order.
+the next batch of a work table in a total order, and ``runs`` numbers all batches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import run_folder
+
 
 def period_sums(df: DataFrame, keys: Sequence[str], date_col: str, measures: Sequence[str],
                 periods: Mapping[str, tuple[dt.date, dt.date]], keep_empty: bool = True) -> DataFrame:
@@ -54,15 +56,34 @@ def value_changes(df: DataFrame, key: Sequence[str] | str, order_by: Sequence[st
     return seq.filter(F.col("from").isNotNull() & F.col("to").isNotNull() & (F.col("from") != F.col("to")))
 
 
+def numbered(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
+    """``df`` with every row's number in ``order_by`` order, from 1 on.
+
+    The order is made total with the remaining columns, nulls last. Rows are dealt to tasks by ranges of
+    that order and written once; a row's number is its place within its range plus the size of the
+    ranges before it, so no task ever holds more than its range.
+    """
+    order = [*order_by, *[c for c in df.columns if c not in set(order_by) and df.schema[c].dataType.typeName() not in ("map", "variant")]]
+    order = [F.col(c).asc_nulls_last() for c in order]
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "numbered")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranges = spark.read.schema(df.withColumn("_range", F.lit(0)).schema).parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    sizes = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("_place", place).join(F.broadcast(sizes), "_range").select(*df.columns, (F.col("_place") + F.col("_before")).alias(name))
+
+
 def batch_slice(df: DataFrame, order_by: Sequence[str], offset: int = 0, limit: int | None = None) -> DataFrame:
     """The batch of a work table that starts after ``offset`` rows in ``order_by`` order.
 
-    The order is made total with the remaining columns, so consecutive batches neither
-    overlap nor skip rows. A ``limit`` of 0 or None takes every remaining row.
+    Consecutive batches neither overlap nor skip rows. A ``limit`` of 0 or None takes every remaining row.
     """
-    rest = [c for c in df.columns if c not in set(order_by)
-            and df.schema[c].dataType.typeName() not in ("map", "variant")]
-    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in (*order_by, *rest)])
-    if offset:
-        ordered = ordered.offset(offset)
-    return ordered.limit(limit) if limit else ordered
+    rows = numbered(df, order_by, "_position").filter(F.col("_position") > offset)
+    return (rows.filter(F.col("_position") <= offset + limit) if limit else rows).drop("_position")
+
+
+def runs(df: DataFrame, order_by: Sequence[str], size: int) -> DataFrame:
+    """``df`` with every row's ``position`` in order and the number of its ``batch`` of ``size`` rows, both from 1 on."""
+    return numbered(df, order_by).withColumn("batch", F.ceil(F.col("position") / size))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.versions import latest_version
-from orderlake.session import prepare, run_folder
+from orderlake.session import run_folder
 from orderlake.sources.history import MONTH, month_text
 from orderlake.sources.partitioned import read_partitions, upsert_partitions
-from orderlake.sources.tables import SCHEMAS, read_table
+from orderlake.sources.tables import SCHEMAS
 
 COPY_SCHEMA = f"{SCHEMAS['order_versions']}, {MONTH} string"
-COPY_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def current_by_month(orders: DataFrame) -> DataFrame:
@@ -30,18 +27,8 @@ def update_copy(path: str, orders: DataFrame) -> DataFrame:
     spark = orders.sparkSession
     updates = current_by_month(orders)
     before = read_partitions(spark, path, COPY_SCHEMA, MONTH).select("id", F.lit("replaced").alias("change"))
-    changes = f"{run_folder(spark, 'order_copy_changes')}"
+    changes = run_folder(spark, "order_copy_changes")
     updates.select("id").join(before, "id", "left").fillna("added", ["change"]).write.parquet(changes)
     upsert_partitions(path, COPY_SCHEMA, updates, MONTH)
     changed = spark.read.schema("id string, change string").parquet(changes)
     return read_partitions(spark, path, COPY_SCHEMA, MONTH).join(changed, "id", "left").fillna("kept", ["change"])
-
-
-def run_upsert_by_key(spark: SparkSession, base: str) -> DataFrame:
-    """Copy the order book as it was synced before 2026, then apply every version synced since."""
-    prepare(spark)
-    orders = read_table(spark, base, "order_versions")
-    path = run_folder(spark, "order_copy")
-    early = F.col("synced_at") < F.lit(COPY_AS_OF)
-    upsert_partitions(path, COPY_SCHEMA, current_by_month(orders.filter(early)), MONTH)
-    return update_copy(path, orders.filter(~early))

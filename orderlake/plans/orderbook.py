@@ -444,13 +444,15 @@ def run_history_profile(spark: SparkSession, base: str) -> DataFrame:
 def run_order_history_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Land the order, line and fee extracts in fresh history tables and read orders back."""
     from orderlake.session import run_folder
-    from orderlake.sources.history import ingest_order_history, read_history
-    from orderlake.sources.tables import table_path
+    from orderlake.sources.history import MONTH, ingest_order_history, read_history
+    from orderlake.sources.tables import SCHEMAS, table_path
     prepare(spark)
     root = run_folder(spark, "order_history")
     names = ("order_versions", "line_versions", "fee_versions")
     results = ingest_order_history(spark, {n: table_path(base, n) for n in names}, root)
-    rejected = [r for r in results if not r.accepted]
-    if any(r.table == "order_versions" for r in rejected):
-        raise ValueError(f"order extract rejected: {rejected[0].problems}")
+    # Rejected files are reported beside the tables; the good ones are loaded.
+    report = [(r.table, r.path, r.accepted, r.problems) for r in results]
+    spark.createDataFrame(report, "table string, path string, accepted boolean, problems array<string>").write.json(f"{root}/load_report")
+    if not any(r.accepted for r in results if r.table == "order_versions"):
+        return spark.createDataFrame([], f"{SCHEMAS['order_versions']}, {MONTH} string")
     return read_history(spark, f"{root}/order_versions", "order_versions")

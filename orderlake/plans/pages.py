@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import strip_ws
 from orderlake.operators import sync as ops
+from orderlake.operators.rollups import runs
 from orderlake.plans.orderbook import current_fee_items, current_line_items, current_orders
 from orderlake.session import prepare, run_folder
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import SCHEMAS, read_table
 
 RICH_TEXT_LIMIT = 2000
+# Pages archived in one run.
+ARCHIVE_BATCH = 80
 TITLE_PLACEHOLDER = "Untitled line"
 # Fields whose change makes a page an update.
 ORDER_SYNC_FIELDS = ("state", "fulfillment_date", "fulfillment_type", "net_terms", "historical", "subtotal", "total", "tax",
@@ -182,6 +186,17 @@ def import_plan(pages: DataFrame, id_map: DataFrame, relations: DataFrame | None
                     F.coalesce("orphans", F.array().cast("array<string>")).alias("orphans"), "payload")
 
 
+def archiving_runs(duplicates: DataFrame, archived: DataFrame | None = None, size: int = ARCHIVE_BATCH) -> DataFrame:
+    """Surplus pages in numbered archiving runs, by key and then oldest first.
+
+    Pages in ``archived`` (``page_id``) are left out, so a rerun goes on with what is left.
+    """
+    left = duplicates.select("page_id", "key", "created_time")
+    if archived is not None:
+        left = pending_rows(left, archived.select(F.col("page_id").alias("source_id")), "page_id").select(left.columns)
+    return runs(left, ["key", "created_time", "page_id"], size)
+
+
 def current_state(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Fresh typed state of orders, live lines and fees from the landed histories."""
     prepare(spark)
@@ -276,19 +291,18 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
     return spark.read.parquet(f"{run}/summary")
 
 
-def row_count_drift(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def copy_counted(df: DataFrame, path: str) -> int:
+    """Copy a table to ``path`` and return how many rows were read, counted while they are copied."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return seen.get["rows"]
+
+
+def row_count_drift(source_rows: Mapping[str, int], copies: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows in the source, rows in its copy, and the difference."""
-    parts = []
-    for name, (src, copy) in pairs.items():
-        rows = (src.select(F.lit(True).alias("is_source"))
-                .unionByName(copy.select(F.lit(False).alias("is_source"))))
-        parts.append(rows.agg(F.count_if("is_source").alias("source_rows"),
-                              F.count_if(~F.col("is_source")).alias("copy_rows"))
-                     .select(F.lit(name).alias("table"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("difference", F.col("copy_rows") - F.col("source_rows"))
+    parts = [copy.agg(F.count(F.lit(1)).alias("copy_rows")).select(
+        F.lit(name).alias("table"), F.lit(source_rows[name]).cast("long").alias("source_rows"), "copy_rows") for name, copy in copies.items()]
+    return reduce(DataFrame.unionByName, parts).withColumn("difference", F.col("copy_rows") - F.col("source_rows"))
 
 
 # ---------------------------------------------------------------- jobs over landed tables
@@ -299,15 +313,9 @@ def run_build_property_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_row_count_drift(spark: SparkSession, base: str) -> DataFrame:
-    """Copy the order, line, fee and customer histories into history tables and compare counts."""
-    from orderlake.sources.history import ingest_order_history, read_history
-    from orderlake.sources.tables import table_path
+    """Copy the order, line, fee and customer histories, counting on the way, and compare with what arrived."""
     prepare(spark)
     root = run_folder(spark, "history_copy")
-    names = ("order_versions", "line_versions", "fee_versions")
-    ingest_order_history(spark, {n: table_path(base, n) for n in names}, root)
-    read_table(spark, base, "customer_versions").write.parquet(f"{root}/customer_versions")
-    pairs = {n: (read_table(spark, base, n), read_history(spark, f"{root}/{n}", n)) for n in names}
-    pairs["customer_versions"] = (read_table(spark, base, "customer_versions"),
-                                  spark.read.parquet(f"{root}/customer_versions"))
-    return row_count_drift(pairs)
+    names = ("order_versions", "line_versions", "fee_versions", "customer_versions")
+    counts = {n: copy_counted(read_table(spark, base, n), f"{root}/{n}") for n in names}
+    return row_count_drift(counts, {n: spark.read.schema(SCHEMAS[n]).parquet(f"{root}/{n}") for n in names})

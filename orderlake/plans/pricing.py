@@ -18,7 +18,7 @@ from orderlake.functions.calendar import months_before
 from orderlake.functions.text import contains_any, normalize_product_name, strip_ws
 from orderlake.functions.values import exact, rounded
 from orderlake.operators.joins import bounded_broadcast
-from orderlake.operators.matching import match_products
+from orderlake.operators.matching import match_names, match_products
 from orderlake.session import checkpoint_root, prepare
 from orderlake.sources.tables import read_table
 
@@ -343,6 +343,33 @@ def run_top_by_amount(spark: SparkSession, base: str) -> DataFrame:
     return top_by_amount(_lines(spark, base))
 
 
+def catalogue_texts(variants: DataFrame) -> DataFrame:
+    """Every product and pack of the catalogue as it is asked for in words, each text once."""
+    pack = normalize_product_name(strip_ws("name"))
+    text = F.regexp_replace(F.concat_ws(" ", F.lower(strip_ws("product_name")), pack), r"[ \t\n\x0b\f\r]+", " ")
+    return variants.select(text.alias("search_text")).distinct()
+
+
+def cost_search(texts: DataFrame, costs: DataFrame) -> DataFrame:
+    """The cost rows whose product or unit contains a ``search_text`` literally, in any case.
+
+    A text may find several rows, and a row several texts; a text that finds nothing gives no row.
+    """
+    names = costs.select(F.explode(F.array(F.lower("product"), F.lower("unit"))).alias("_name"))
+    asked = texts.select("search_text", F.lower("search_text").alias("_text")).distinct()
+    pairs = match_names(names, asked, name="_name", product="_text", product_key="search_text").withColumnRenamed("name", "_name")
+    by_product, by_unit = (costs.withColumn("_name", F.lower(c)).join(pairs, "_name") for c in ("product", "unit"))
+    # A row that holds the text in both columns is found once.
+    also = F.coalesce(F.contains(F.lower("product"), F.lower("search_text")), F.lit(False))
+    return by_product.unionByName(by_unit.filter(~also)).select("search_text", *costs.columns)
+
+
+def run_cost_search(spark: SparkSession, base: str) -> DataFrame:
+    """Cost rows for every product of the catalogue, found by name and pack."""
+    prepare(spark)
+    return cost_search(catalogue_texts(read_table(spark, base, "variant_versions")), _costs(spark, base))
+
+
 def pricing_sheet(requests: DataFrame, lines: DataFrame, costs: DataFrame, as_of: dt.date,
                   sales_rep: bool = False) -> DataFrame:
     """Per request (customer_key, item_id): cost inputs, last invoiced price, three peer prices, median.

@@ -145,3 +145,11 @@ SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY total_amt DESC,
   customer_key, total_amt, total_qty, avg_price
 FROM g
 """
+
+COST_SEARCH = """
+WITH texts AS (
+    SELECT DISTINCT regexp_replace(lower(trim(product_name)) || ' ' || regexp_replace(lower(trim(name)), '3 *[x*] *3( *kg)?', '3x3', 'g'),
+        '\\s+', ' ', 'g') AS search_text FROM variant_versions)
+SELECT search_text, cost_sheet.* FROM texts JOIN cost_sheet
+ON contains(lower(product), search_text) OR contains(lower(unit), search_text)
+"""

@@ -19,8 +19,8 @@ from orderlake.sources.tables import SCHEMAS, check_file_schemas, struct_of
 
 MONTH = "fulfillment_month"
 NO_MONTH = "none"
-# Rows per written file; keeps files of a busy month splittable for later scans.
-MAX_RECORDS_PER_FILE = 2_000_000
+# Rows per written file.
+ROWS_PER_FILE = 1_000_000
 
 
 @dataclass
@@ -48,11 +48,17 @@ def with_month(name: str, df: DataFrame, months: DataFrame) -> DataFrame:
     return j.withColumn(MONTH, F.coalesce(F.col(MONTH), F.lit(NO_MONTH)))
 
 
-def append_history(df: DataFrame, path: str, cluster_by: str | None = None) -> None:
-    """Append rows to a month-partitioned history table, clustered within each file."""
-    order = [MONTH] + ([cluster_by] if cluster_by else [])
-    (df.sortWithinPartitions(*order).write.mode("append")
-       .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(MONTH).parquet(path))
+def append_history(df: DataFrame, path: str, cluster_by: str | None = None, rows: int | None = None,
+                   rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Append rows to a month-partitioned history table, clustered within each file.
+
+    Rows are dealt to tasks by ranges of month, ``cluster_by`` and record id, one task per
+    ``rows_per_file`` of them, so the number of files follows the size of the data (at most one more per
+    month), and a busy month is split by key. ``rows`` is the number of rows where it is known.
+    """
+    order = [MONTH, *([cluster_by] if cluster_by else []), *(["id"] if "id" in df.columns else [])]
+    tasks = max(1, -(-(df.count() if rows is None else rows) // rows_per_file))
+    df.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.mode("append").partitionBy(MONTH).parquet(path)
 
 
 def read_history(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -78,9 +84,9 @@ def ingest_order_history(spark: SparkSession, extracts: dict[str, str], history_
     else:
         months = spark.createDataFrame([], f"_oid string, {MONTH} string")
     for name, df in frames.items():
-        df = with_month(name, df, months)
         cluster = "customer_id" if name == "order_versions" else "order_id"
-        append_history(df, f"{history_root}/{name}", cluster)
+        # Counted on the extract, whose file footers know the number.
+        append_history(with_month(name, df, months), f"{history_root}/{name}", cluster, df.count())
     return results
 
 

@@ -6,9 +6,13 @@ file whose layout drifted is caught before any work is done.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+FOOTERS_AT_A_TIME = 32
+
 _HISTORY = "id string, updated_at timestamp, synced_at timestamp"
 
 SCHEMAS: dict[str, str] = {
@@ -116,5 +120,8 @@ def schema_problems(actual: T.StructType, expected: T.StructType) -> list[str]:
 def check_file_schemas(spark: SparkSession, path: str, name: str) -> dict[str, list[str]]:
     """Problems of every file under ``path``: its own footer schema against the declared one for ``name``."""
     expected = struct_of(name)
-    return {file: schema_problems(spark.read.parquet(file).schema, expected)
-            for file in sorted(spark.read.parquet(path).inputFiles())}
+    files = sorted(spark.read.parquet(path).inputFiles())
+    # Footers are small and wait on storage, so many are read at a time.
+    with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+        schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        return {file: schema_problems(schema, expected) for file, schema in zip(files, schemas)}

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from orderlake.plans import order_copy, order_copy_sql
+from orderlake.plans import order_copy
 from orderlake.session import run_folder
 from orderlake.sources.history import MONTH
 from orderlake.sources.partitioned import keep_newest, read_partitions, upsert_partitions
-from tests.oracle import assert_same, duck, rows_of_spark
+from orderlake.sources.tables import SCHEMAS, column_names
+from tests.oracle import rows_of_spark
 
 SCHEMA = f"id string, n int, {MONTH} string"
 
@@ -20,8 +22,15 @@ def files(path):
             for folder, _, names in os.walk(path) for name in names if name.startswith("part-")}
 
 
-def test_copy_equals_reference_sql(spark, base):
-    assert_same(order_copy.run_upsert_by_key(spark, base), duck(base), order_copy_sql.UPSERT_BY_KEY)
+def test_copy_knows_what_changed(spark):
+    path = run_folder(spark, "test_copy")
+    day = lambda d: dt.datetime(2025, 1, d)
+    orders = lambda *rows: spark.createDataFrame(rows, "id string, synced_at timestamp, state string, fulfillment_date date").unionByName(
+        spark.createDataFrame([], SCHEMAS["order_versions"]), allowMissingColumns=True).select(column_names("order_versions"))
+    order_copy.update_copy(path, orders(("a", day(1), "open", day(1).date()), ("b", day(1), "open", None)))
+    found = order_copy.update_copy(path, orders(("b", day(2), "draft", None), ("b", day(3), "complete", day(9).date()), ("c", day(3), "open", None)))
+    assert sorted((r["id"], r["state"], r[MONTH], r["change"]) for r in found.collect()) == [
+        ("a", "open", "2025-01", "kept"), ("b", "complete", "2025-01", "replaced"), ("c", "open", "none", "added")]
 
 
 def test_only_touched_months_are_rewritten(spark):
