@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import time
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 
 from orderlake.llm import components, extraction, url_rules, vector_dedup, vector_search
@@ -146,3 +151,40 @@ def test_url_rules_longest_wins_and_mined_rules_extend_the_list(spark):
     verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judged(
         spark.createDataFrame([*listed, (99, "http://other.org/en/win/7")], "page_id long, url string")).collect()}
     assert verdicts[99] == "block" and verdicts[55] == "allow"
+
+
+def verdicts_by_counting(rows, min_support=url_rules.MIN_SUPPORT, min_confidence=url_rules.MIN_CONFIDENCE):
+    """Tries every combination of tokens; ``rows`` has the tokens and the listed verdict of each URL."""
+    total, held = Counter(), Counter()
+    for tokens, verdict in rows:
+        for n in range(1, len(tokens) + 1):
+            for part in combinations(sorted(tokens), n):
+                total[part] += 1
+                held[part] += verdict == "block"
+    rules = [set(p) for p, n in held.items() if n and n >= min_support * len(rows) and n / total[p] >= min_confidence]
+    return [verdict or ("block" if any(r <= set(tokens) for r in rules) else "allow") for tokens, verdict in rows]
+
+
+def test_mined_verdicts_equal_a_count_of_all_combinations(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        tokens = {t for t in "abcdef" if rng.random() < 0.4} | ({"x", "y", "z"} if i % 3 else set())
+        verdict = rng.choice(["block"] * 12 + ["allow"]) if {"a", "b"} <= tokens and rng.random() < 0.9 else rng.choice(["allow", "allow", None])
+        rows.append((i, sorted(tokens), verdict))
+    table = spark.createDataFrame(rows, "id int, tokens array<string>, verdict string")
+    for support, confidence in ((0.01, 0.7), (0.05, 0.5)):
+        mined = [set(r[0]) for r in url_rules.mined_rules(table, support, confidence).collect()]
+        found = [v or ("block" if any(r <= set(t) for r in mined) else "allow") for _, t, v in rows]
+        assert found == verdicts_by_counting([r[1:] for r in rows], support, confidence) and mined
+
+
+def test_urls_with_many_shared_query_keys_end(spark):
+    same = "&".join(f"k{i}={i}" for i in range(20))
+    rng = random.Random(2)
+    some = lambda: "&".join(f"m{i}=1" for i in range(24) if rng.random() < 0.7)
+    rows = [(i, f"http://bad.example.com/en/{i}?{same}&{some()}" if i % 2 else f"http://fine.org/de/{i}?{some()}") for i in range(100)]
+    start = time.monotonic()
+    found = {r["page_id"]: r["verdict"] for r in url_rules.judged(spark.createDataFrame([*rows, (999, f"http://other.org/x?{same}")], "page_id long, url string")).collect()}
+    assert time.monotonic() - start < 60
+    assert found[999] == "block" and found[1] == "block" and found[2] == "allow"
