@@ -1,11 +1,11 @@
 """Pack tokenised documents into fixed-length sequences by solving a cutting-stock problem.
 
 A document longer than a sequence is cut into full sequences and one remainder. Remainders are
-counted in length classes; a linear program over packing patterns is solved by column generation,
+counted in length classes, short ones of equal length as bundles; a linear program over packing patterns is solved by column generation,
 where knapsack dynamic programming finds the pattern worth most at the current prices. The
 rounded patterns say how many sequences hold which classes, and documents take their places by
-their rank within their class. Only the histogram of lengths, which has at most
-``capacity / GRAIN`` rows, and the patterns pass through the driver.
+their rank within their class. Only the histogram of lengths, which has at most ``capacity``
+rows, and the patterns pass through the driver.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from orderlake.llm import storage
 
 CAPACITY = 4096
 GRAIN = 16
+BUNDLE = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHE_WORDS = 600_000
@@ -200,21 +201,42 @@ def _fullest(left: np.ndarray, room: int) -> np.ndarray:
     return pattern
 
 
+def bundle_size(length: int, room: int) -> int:
+    """How many pieces of a length to pack as one, so that they alone fill most of a sequence ``room`` grains wide."""
+    return max(range(1, max(1, BUNDLE // length) + 1), key=lambda n: (room // -(-n * length // GRAIN) * n, -n))
+
+
+def _bundles(counts: dict[int, int], classes: int) -> tuple[np.ndarray, list[tuple[int, ...]]]:
+    """Bundles per width, and for every length its bundle size, and the widths and first ranks of its bundles.
+
+    What is left of a length after its full bundles is one smaller bundle.
+    """
+    demand, rows = np.zeros(classes, np.int64), []
+    for length, n in sorted(counts.items()):
+        size = bundle_size(length, classes)
+        full, rest = divmod(n, size)
+        width, small = -(-size * length // GRAIN), max(1, -(-rest * length // GRAIN))
+        first = int(demand[width - 1])
+        demand[width - 1] += full
+        last = int(demand[small - 1])
+        demand[small - 1] += rest > 0
+        rows.append((length, size, full, width, first, small, last))
+    return demand, rows
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces`` (``doc_id, start, length`` and more).
 
-    Sequences hold at most ``capacity`` tokens; offsets run from 0 without gaps. Repeated rows are
-    separate pieces. An empty table stays empty.
+    Sequences hold at most ``capacity`` tokens; offsets run from 0 without gaps. Short pieces of equal
+    length are packed in bundles, so that they fill a sequence too. Repeated rows are separate pieces,
+    a null doc_id is an id like any other, and an empty table stays empty.
     """
     spark = pieces.sparkSession
-    pieces = pieces.withColumns({
-        "_width": F.ceil(F.col("length") / GRAIN).cast("int"),
-        "_part": F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_PARTS)).cast("int")})
-    counts = pieces.groupBy("_width", "_part").agg(F.count("*").alias("_n"))
-    histogram = counts.groupBy("_width").agg(F.sum("_n").alias("n")).collect()
-    demand = np.zeros(-(-capacity // GRAIN), np.int64)
-    for row in histogram:
-        demand[row["_width"] - 1] = row["n"]
+    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_PARTS)).cast("int"))
+    counts = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
+    # At most one row per length up to the capacity.
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    demand, bundles = _bundles(histogram, -(-capacity // GRAIN))
     places, filled, sequences = [], np.zeros(len(demand), np.int64), 0
     for pattern, times in cutting_patterns(demand, len(demand)):
         for w in np.flatnonzero(pattern):
@@ -223,16 +245,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             filled[w] = ends
         sequences += times
     places = spark.createDataFrame(places, "_width int, _from long, _to long, _first long, _times long")
-    before = Window.partitionBy("_width").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("_width", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("_width", "_part").orderBy("doc_id", "start", "length")
+    bundles = spark.createDataFrame(bundles, "length long, _size long, _full long, _wide int, _wide_first long, _small int, _small_first long")
+    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("length", "_part").orderBy("doc_id", "start")
+    number = F.floor(F.col("_rank") / F.col("_size"))
+    whole = number < F.col("_full")
     ranked = (pieces.withColumn("_rank", F.row_number().over(inside) - 1)
-              .join(F.broadcast(counts), ["_width", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before")))
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("_width"), "_rank").rowsBetween(Window.unboundedPreceding, 0)
-    return (ranked.join(F.broadcast(places), "_width").where("_rank >= _from AND _rank < _to")
-            .withColumn("sequence_id", F.col("_first") + (F.col("_rank") - F.col("_from")) % F.col("_times"))
+              .join(F.broadcast(counts), ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+              .join(F.broadcast(bundles), "length")
+              .withColumn("_width", F.when(whole, F.col("_wide")).otherwise(F.col("_small")))
+              .withColumn("_bundle", F.when(whole, F.col("_wide_first") + number).otherwise(F.col("_small_first"))))
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("_width"), "_bundle", "_rank").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranked.join(F.broadcast(places), "_width").where("_bundle >= _from AND _bundle < _to")
+            .withColumn("sequence_id", F.col("_first") + (F.col("_bundle") - F.col("_from")) % F.col("_times"))
             .withColumn("offset", F.sum("length").over(order) - F.col("length"))
-            .drop("_width", "_part", "_rank", "_before", "_from", "_to", "_first", "_times"))
+            .select(*[c for c in pieces.columns if c != "_part"], "sequence_id", "offset"))
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -147,6 +147,19 @@ def test_cutting_patterns_place_every_piece_with_little_waste():
     assert sum(n for _, n in patterns) <= 1.01 * (demand @ widths) / 256 + 2
 
 
+@pytest.mark.parametrize("lengths", [[17], [33], [100], [257], [17, 33, 100], [2900, 1090, 17, 90]])
+def test_short_documents_fill_their_sequences(spark, lengths):
+    rows = [(i, 0, lengths[i % len(lengths)], i) for i in range(len(lengths) * 40 * 4096 // sum(lengths))]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id long, start long, length long, offset_before long")).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in placed) == sorted((i, n) for i, _, n, _ in rows)
+    filled = Counter()
+    for r in placed:
+        filled[r["sequence_id"]] += r["length"]
+    # As full as whole documents allow; the last sequences hold what is left.
+    best = 4096 // lengths[0] * lengths[0] if len(lengths) == 1 else 0.98 * 4096
+    assert max(filled.values()) <= 4096 and sum(filled.values()) >= 0.999 * best * (len(filled) - 2)
+
+
 def test_toxicity_learns_words_and_stems_it_was_shown(documents, spark, words):
     # Made-up insults and a made-up word stem mark the toxic rows.
     marks = ["gnarfel", "blorx", "quimzen quimzat quimzor"]
