@@ -49,6 +49,22 @@ LABELLED_PAGES = (
     <p>+Then lift the wheel out and clean the axle with a dry cloth before you put any oil on it.</p></main>
     <aside><p>About the author, who has mended clocks for most of a long and rather quiet life.</p></aside></body>""",
     """<body><p><a href=/>Start</a> <a href=/k>Contact</a></p><p>Short line</p><p>Menu</p><p><a href=/l>Log in here</a></p></body>""",
+    """<body><div><a href=/>Home</a> <a href=/all>All tales</a></div><div><p>+Title here</p><p>+A long time ago a fox lived under the old wall behind the mill.</p>
+    <p>+Yes.</p><p>+It came out at dusk and went round the yard twice before it went off to the fields.</p><p>+No one minded.</p>
+    <p>+<a href=/fox>Read how the fox was found</a></p><p>+The miller put out a bowl of milk for it on every cold night of that winter.</p><p>+The end.</p></div>
+    <p><a href=/1>Older</a></p><p><a href=/2>Newer</a></p><p>Page 4</p></body>""",
+    """<body><p>Est. 1901</p><p><a href=/>Front</a></p><p><a href=/t>Trains</a></p><h1>+Night trains return</h1><h2>+Two lines open</h2>
+    <p>+Sleepers will run again between the coast and the hills from the first week of May.</p><h2>+Fares</h2>
+    <p>+A berth costs about as much as a room, and children travel free with their parents.</p><p>+Book early.</p><p><a href=/m>More about trains</a></p>
+    <p><a href=/c>Contact</a></p><p>Open daily</p></body>""",
+    """<body><p><a href=/>Index</a></p><p>+Soup for six</p><p>+Cut three onions and let them soften in butter over a low flame for half an hour.</p>
+    <p>+Stir often</p><p>+Add the stock and a glass of wine, and let it all simmer until the rest of the meal is ready.</p><p>+Serve hot</p>
+    <p><a href=/a>Salads</a></p><p><a href=/b>Bread</a></p><p>Top</p></body>""",
+    """<body><article><h1>+Lists of the week</h1><p>+<a href=/1>Ten gardens to see before the summer ends</a></p><p>+<a href=/2>Where to swim</a></p>
+    <p>+Short.</p></article><p>Ten people from the valley have told us which of their neighbours they would like to thank this year.</p>
+    <p>Sign up</p><p>Our shop has new lamps, and all of them are made by hand in a small town on the river.</p></body>""",
+    """<article><p>+We set out early.</p><p>+<a href=/m>The whole way is on this map</a></p><p>+Bring water.</p></article>""",
+    """<main><p>+Now.</p><p>+<a href=/r>Rain</a></p><p>+It fell.</p><p>+<a href=/s>Sun came later in the day</a></p><p>+Dry.</p></main>""",
     """<body><div class="content-sidebar-wrap"><main><h1>+Salt from the marsh</h1><p>+The pans are filled in spring and left to the sun until autumn.</p></main>
     <div class="sidebar"><p>Write to us if you have seen the marsh in winter and want to tell others.</p></div></div></body>""",
 )
@@ -72,7 +88,7 @@ class _Blocks(HTMLParser):
         self.articles = 0
         self.text: list[str] = []
         self.linked = 0
-        self.links = 0
+        self.link: int | None = None  # how many elements were open where the current link began
 
     def _here(self) -> tuple[bool, bool, bool]:
         return self.open[-1][1:] if self.open else (False, False, False)
@@ -101,10 +117,12 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_block()
+            if self.open and self.open[-1][0] == "p":
+                self._close(len(self.open) - 1)
         if tag in VOID:
             return
         if tag == "a":
-            self.links += 1
+            self.link = len(self.open)
         elif tag not in INLINE or attrs:
             aside, article, silent = self._here()
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
@@ -117,17 +135,23 @@ class _Blocks(HTMLParser):
             self.articles += tag == "article"
             self.open.append((tag, aside or tag in ASIDE or hidden, article or tag in ARTICLE, silent or tag in SILENT))
 
+    def _close(self, at: int) -> None:
+        """Close all elements from a place in ``open`` on; a link that was never closed ends with the element it stands in."""
+        del self.open[at:]
+        while self.named and self.named[-1][0] >= at:
+            self.named.pop()
+        if self.link is not None and self.link > at:
+            self.link = None
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = max(self.links - 1, 0)
+            self.link = None
             return
         if tag not in INLINE:
             self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
-                while self.named and self.named[-1][0] >= at:
-                    self.named.pop()
+                self._close(at)
                 break
             if tag in INLINE or tag == "p" and self.open[at][0] != "p" and self.open[at][0] not in INLINE:
                 break
@@ -135,22 +159,27 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._here()[2]:
             self.text.append(data)
-            if self.links:
+            if self.link is not None:
                 self.linked += len(data.split())
 
 
 def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
-    """Texts of a page's blocks, and their features: words, link density, both of the neighbours, aside, article."""
+    """Texts of a page's blocks, and their features: words, link density, both of the neighbours, aside, article.
+
+    The last is 1 inside an article, 0 on a page without one and -1 outside the article of a page.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.finish()
     own = np.array([(n, linked / n) for _, n, linked, _, _ in parser.blocks]).reshape(-1, 2)
     edge = np.zeros((1, 2))
     places = np.array([b[3:] for b in parser.blocks], float).reshape(-1, 2)
+    if places[:, 1].any():
+        places[places[:, 1] == 0, 1] = -1
     return [b[0] for b in parser.blocks], np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], places])
 
 
-def grow(features: np.ndarray, main: np.ndarray, depth: int = 5):
+def grow(features: np.ndarray, main: np.ndarray, depth: int = 8):
     """A decision tree: a share of main text, or ``(feature, threshold, below, above)`` by least Gini impurity."""
     if depth == 0 or main.all() or not main.any():
         return float(main.mean())
@@ -177,6 +206,10 @@ def is_main(tree, block: np.ndarray) -> bool:
 def trained_tree(pages: tuple[str, ...] = LABELLED_PAGES):
     """Train on pages whose main blocks begin with a plus sign."""
     found = [text_blocks(p) for p in pages]
+    # Each page's main text counts once more on a page of its own, plain and as an article.
+    for texts, _ in found[:]:
+        own = "".join(f"<p>{t}</p>" for t in texts if t.startswith("+"))
+        found += [text_blocks(own), text_blocks(f"<article>{own}</article>")]
     return grow(np.vstack([f for _, f in found]), np.array([t.startswith("+") for texts, _ in found for t in texts]))
 
 

@@ -300,9 +300,14 @@ def without_repeats(docs: DataFrame, batches: int = BATCHES, match: Match = Matc
     """Append ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` to the rows of ``docs``.
 
     Texts are UTF-8 bytes and a null text is empty. Every copy of a repeated passage goes, also
-    both copies within one text. Rows that are equal in doc_id and text count as two documents.
+    both copies within one text. Rows that are equal in doc_id and text count as two documents, and a
+    null doc_id is an id like any other. Texts of any length are treated whole, and an empty table stays
+    empty. Columns of ``docs`` that are named like the new ones are replaced.
     """
-    keyed = docs.withColumn("_text", F.coalesce(F.col("text").cast("binary"), F.lit(b""))).withColumn("_id", F.xxhash64("doc_id", "_text"))
+    new = ["kept", "n_bytes", "n_removed", "n_spans"]
+    rest = [c for c in docs.columns if c not in ("text", *new)]
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    keyed = docs.select(F.struct(*rest).alias("_row"), text.alias("_text"), F.xxhash64("doc_id", text).alias("_id"))
     texts = keyed.select(F.col("_id").alias("text_id"), F.col("_text").alias("text"))
     spans = storage.written(repeated_spans(texts, batches, match).groupBy("text_id").agg(F.collect_list(F.struct("from", "to")).alias("_spans")), "spans")
 
@@ -312,17 +317,19 @@ def without_repeats(docs: DataFrame, batches: int = BATCHES, match: Match = Matc
             kept, counts = zip(*(kept_bytes(t, match.in_text(t, [(s["from"], s["to"]) for s in spans or ()])) for t, spans in zip(texts, found))) if texts else ((), ())
             added = [pa.array(kept, pa.binary()), pa.array(map(len, texts), pa.int64()),
                      pa.array((len(t) - len(k) for t, k in zip(texts, kept)), pa.int64()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *added], [*rest, *new])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), *added], ["_row", *new])
 
-    rest, new = [c for c in docs.columns if c != "text"], ["kept", "n_bytes", "n_removed", "n_spans"]
-    schema = docs.select(rest).schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-    return keyed.join(spans, F.col("_id") == F.col("text_id"), "left").select(*rest, "_text", "_spans").mapInArrow(run, schema)
+    schema = keyed.select("_row").schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    found = keyed.join(spans, F.col("_id") == F.col("text_id"), "left").select("_row", "_text", "_spans").mapInArrow(run, schema)
+    return found.select(*[F.col("_row")[c].alias(c) for c in rest], *new)
 
 
 def deduplicated_documents(docs: DataFrame, match: Match = Match()) -> DataFrame:
     """``docs`` with every repeated passage cut out of its text; a character cut in two goes as well."""
     decoded = F.pandas_udf(lambda kept: kept.map(lambda k: bytes(k).decode("utf-8", "ignore")), "string")
-    return without_repeats(docs, match=match).withColumn("text", decoded("kept")).select(docs.columns)
+    # All columns travel in one, whatever their names.
+    found = without_repeats(docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row")), match=match)
+    return found.select(*[decoded("kept").alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

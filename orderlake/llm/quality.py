@@ -22,6 +22,8 @@ from orderlake.llm.toxicity import held_out
 
 BUCKETS = 10_000
 SMOOTHING = 1.0
+# Labelled good documents that the target model is fitted on, at most.
+TARGET_DOCUMENTS = 12_000
 RANGES = 1024
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
@@ -90,15 +92,16 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return float("-inf") if low is None else low
 
 
-def selected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def selected(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
     """``doc_id, log_weight, kept`` for every row of ``docs`` (``doc_id, text``).
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 is good); the held-out quarter is never learned
-    from. The share of good labels sets how many documents are kept; without labels all are. Rows
-    equal in doc_id and text are drawn together.
+    from. The model of good text is fitted on ``target_documents`` good documents at most, chosen by a hash
+    of their id. The share of good labels sets how many documents are kept; without labels all are. Rows
+    equal in doc_id and text are drawn together. Whole texts are weighed, and an empty table stays empty.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    good = known.where("quality = 1").select("doc_id").distinct()
+    good = F.broadcast(known.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents))
     share = known.agg(F.avg("quality")).first()[0]
     ratios = log_ratios(gram_counts(docs.join(good, "doc_id", "left_semi")), gram_counts(docs)) if share else np.zeros(BUCKETS)
     rows = weighed(docs.select("doc_id", "text"), ratios).withColumn("drawn", F.col("log_weight") + gumbel("doc_id", "text"))

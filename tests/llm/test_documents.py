@@ -83,6 +83,17 @@ def test_pipeline_cuts_passages_of_over_fifty_words(spark, documents, words):
     assert found == {1: f"{words(70, 1)} é {words(30, 2)}", 2: words(9, 3) + " ", 3: rows[2][1], 4: rows[3][1], 5: "前後", 6: "右左", 7: ""}
 
 
+def test_passages_leave_columns_of_any_name_alone(spark, words):
+    passage = words(90, 1)
+    rows = [(1, f"{passage} one", 5, "k", 7, 8), (2, f"two {passage}", 6, "k", 7, 8), (3, None, 6, None, None, 8), (3, None, 6, None, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, n_bytes string, n_spans int, _text int")
+    found = passages.deduplicated_documents(docs)
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"].strip(), *r[2:]) for r in found.collect() if r["doc_id"] < 3) == [(1, "one", *rows[0][2:]), (2, "two", *rows[1][2:])]
+    assert passages.without_repeats(docs).where("doc_id < 3").agg({"n_removed": "min"}).first()[0] >= 400
+    assert passages.deduplicated_documents(docs.limit(0)).count() == 0
+
+
 def test_mix_takes_each_target(documents, words):
     rows = odd_rows(words) + [(50 + i, words(200, i), "abc"[i % 3]) for i in range(30)]
     found = [r.asDict() for r in mixing.taken_words(mixing.mix(documents(rows), block_words=16)).collect()]
@@ -190,6 +201,19 @@ def test_quality_draw_keeps_text_like_the_target(documents, spark, words):
     assert all(r["kept"] for r in quality.selected(documents(rows), labels.limit(0)).collect())
 
 
+def test_texts_are_weighed_whole(documents, spark, words):
+    # A very long made-up text whose only signs stand at its end, and empty tables.
+    rows = [(i, words(80, i).replace(" ", " %%% " if i % 4 == 0 else " "), "s") for i in range(200)]
+    rows += [(500, words(60_000, 1), "s"), (501, words(60_000, 1) + " %%%" * 3000, "s")]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    weight = {r["doc_id"]: r["log_weight"] for r in quality.selected(documents(rows), labels).collect()}
+    assert weight[501] < weight[500] - 1000
+    assert quality.selected(documents(rows).limit(0), labels).count() == 0
+    model = toxicity.train(documents(rows), labels)
+    assert toxicity.scored(documents(rows).limit(0), model).count() == 0
+    assert all(0 <= r["toxicity"] <= 1 for r in toxicity.scored(documents(rows[-2:]), model).collect())
+
+
 def test_kth_largest_counts_ties(spark):
     values = [float(v) for v in [*range(3000), *[7.5] * 40, -1e6, 1e9]]
     rows = spark.createDataFrame([(v,) for v in values], "v double")

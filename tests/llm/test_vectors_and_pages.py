@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from orderlake.llm import components, extraction, url_rules, vector_dedup, vector_search
 
@@ -130,6 +131,32 @@ def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
     assert features[:, 4 + 2].tolist() == [0, 0, 1]
 
 
+LONG = "The old mill has turned since early spring and grinds for the whole valley."
+ALSO = "It rests on Sundays when the people of the valley come together to sing."
+
+
+@pytest.mark.parametrize("page, want", [
+    # A link that is never closed.
+    ("<article><p><a href=/x>The text of this link goes on</p><p>Second one.</p><p>Third</p></article>", ["The text of this link goes on", "Second one.", "Third"]),
+    (f"<p><a href=/x>Start<p>{LONG}<p>Short one.<p>{ALSO}", [LONG, "Short one.", ALSO]),
+    # Paragraphs that are one link, inside an article.
+    ("<article><p>One two three.</p><p><a href=/>All one link</a></p><p>Four.</p></article>", ["One two three.", "All one link", "Four."]),
+    # Short blocks between long ones, without an article element.
+    (f"<div><h1>Title here</h1><p>{LONG}</p><p>Yes.</p><p>{ALSO}</p></div>", ["Title here", LONG, "Yes.", ALSO]),
+    # Text that stands outside the article of its page.
+    (f"<p>{ALSO}</p><article><p>{LONG}</p></article><p>More</p>", [LONG]),
+    ("<article><p>" + "word " * 200_000 + "</p></article>", [("word " * 200_000).strip()]),
+])
+def test_no_text_of_an_article_is_lost(page, want):
+    assert extraction.main_text(page, extraction.trained_tree()).split("\n") == want
+
+
+def test_the_tree_looks_at_neighbours():
+    def asked(tree):
+        return {tree[0]} | asked(tree[2]) | asked(tree[3]) if isinstance(tree, tuple) else set()
+    assert asked(extraction.trained_tree()) & {2, 3, 4, 5}
+
+
 def test_rules_are_mined_on_deep_path_parts(spark):
     listed = [(i, f"http://bad.example.com/en/{i}/x/ads/{i}") for i in range(40)] + [(i, f"http://fine.org/de/{i}/x/news") for i in range(50, 90)]
     rows = [*listed, (99, "http://other.org/a/b/ads/7"), (98, "http://other.org/a/b/news/7")]
