@@ -55,6 +55,21 @@ def latest_of(df: DataFrame, cols: Sequence[str], keys: Sequence[str] | str = "i
     return latest_version(df.select(*keys, *order_by, *[c for c in cols if c not in keys]), keys, order_by)
 
 
+def known_spans(df: DataFrame, seen: Column, end: int, cols: Sequence[str], keys: Sequence[str] | str = "id",
+                order_by: Sequence[str] = BY_SYNC) -> DataFrame:
+    """For which past reports each version was the newest one known.
+
+    ``seen`` numbers the first report that a row could appear in and never falls as ``order_by`` rises;
+    reports end before ``end``. Versions that were never the newest in a report drop out. The others carry
+    ``since`` and ``until``: the first report that shows them, and the first one that no longer does.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    cols = [c for c in cols if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in [*order_by, *cols]])
+    rows = df.select(*keys, *order_by, *cols, seen.alias("since"))
+    return rows.withColumn("until", F.coalesce(F.lead("since").over(w), F.lit(end))).filter(F.col("since") < F.col("until"))
+
+
 def live_children(children: DataFrame, parents: DataFrame, fk: str = "order_id",
                   parent_key: str = "id", child_clock: str = "synced_at",
                   parent_clock: str = "updated_at", parent_cols: Sequence[str] = ()) -> DataFrame:

@@ -91,6 +91,26 @@ def flatten_by_links(crm: DataFrame) -> DataFrame:
                       F.coalesce("account_names", F.lit("")).alias("account_names"))
 
 
+def account_activity(crm: DataFrame) -> DataFrame:
+    """Per account: how many activities touch it, directly or through a contact, and the last one to start.
+
+    Cancelled activities don't count. An activity touches an account once, however many links lead there,
+    and accounts that nothing touches are kept with 0.
+    """
+    acts = records_of(crm, "activities").filter(~F.coalesce("is_cancelled", F.lit(False)))
+    of_contact = records_of(crm, "contacts").select(F.col("id").alias("link_id"), F.col("links.accounts").alias("accounts"))
+    links = lambda kind: acts.select("id", "start_time", F.explode(f"links.{kind}").alias("link_id"))
+    via = links("contacts").join(of_contact, "link_id").select("id", "start_time", F.explode("accounts").alias("link_id"))
+    touched = links("accounts").unionByName(via).dropDuplicates(["link_id", "id"])
+    # The smallest of negated start and id: the latest start, and at equal starts the smaller id.
+    last = F.min(F.when(F.col("start_time").isNotNull(), F.struct((-F.col("start_time")).alias("before"), "id")))
+    g = touched.groupBy("link_id").agg(F.count("*").alias("activity_count"), last.alias("last"))
+    return _names(crm, "accounts").join(g, "link_id", "left").select(
+        F.col("link_id").alias("account_id"), F.col("link_name").alias("account_name"),
+        F.coalesce("activity_count", F.lit(0)).cast("long").alias("activity_count"), F.col("last.id").alias("last_activity_id"),
+        F.timestamp_seconds(-F.col("last.before")).alias("last_start_time"))
+
+
 def match_coverage(flat: DataFrame, cols=("contact_names", "account_names")) -> DataFrame:
     """How many flattened rows found contacts, accounts or both, with percentages."""
     has_c = F.coalesce(strip_ws(cols[0]), F.lit("")) != ""
@@ -129,6 +149,11 @@ def run_match_coverage(spark: SparkSession, base: str) -> DataFrame:
     return match_coverage(flatten_by_links(_crm(spark, base)))
 
 
+def run_account_activity(spark: SparkSession, base: str) -> DataFrame:
+    """How often and when last someone was in touch with each account."""
+    return account_activity(_crm(spark, base))
+
+
 def flatten_by_participants(activities: DataFrame, crm: DataFrame, participants: str = "participants") -> DataFrame:
     """Per activity: participant names split on commas, and the accounts of exactly matching contacts.
 

@@ -56,3 +56,18 @@ SELECT total, with_contacts, with_accounts, with_both,
   round(with_both * 100.0 / nullif(total, 0), 1) AS pct_both
 FROM g
 """
+
+ACCOUNT_ACTIVITY = f"""
+WITH a AS (SELECT * FROM {_KIND.format(k='activities')} WHERE is_cancelled IS NOT TRUE),
+acc AS {_KIND.format(k='accounts')}, con AS {_KIND.format(k='contacts')},
+t AS (SELECT a.id, a.start_time, u.x AS account_id FROM a, unnest(a.links.accounts) u(x)
+      UNION
+      SELECT lc.id, lc.start_time, u.x FROM (SELECT a.id, a.start_time, c.x FROM a, unnest(a.links.contacts) c(x)) lc
+      JOIN con ON con.id = lc.x, unnest(con.links.accounts) u(x)),
+n AS (SELECT account_id, count(*) AS n FROM t GROUP BY ALL),
+newest AS (SELECT * FROM t WHERE start_time IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY start_time DESC, id) = 1)
+SELECT acc.id AS account_id, acc.name AS account_name, coalesce(n.n, 0) AS activity_count, newest.id AS last_activity_id,
+  to_timestamp(newest.start_time) AS last_start_time
+FROM acc LEFT JOIN n ON n.account_id = acc.id LEFT JOIN newest ON newest.account_id = acc.id
+"""
