@@ -3,9 +3,10 @@
 Each micro-batch is merged with the previous copy by the same newest-version rule as the
 batch jobs, so a late row that is older by the clocks never replaces the copy, a replayed
 batch changes nothing, and the final copy equals the batch answer however the stream was
-split. Every merged copy is written to its own folder named by batch id and read back for
-the next batch: no path is overwritten while it is read, a replay after a failure rewrites
-only its own folder, and each batch starts from files, which cuts the lineage.
+split. The copy is split into buckets by key hash, and a batch writes only the buckets of its
+own keys, to a folder named by batch id; the copy is the newest folder of every bucket. No path
+is overwritten while it is read, a replay after a failure rewrites only its own folder, and each
+batch starts from files, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.versions import BY_UPDATE, latest_version
 from orderlake.session import checkpoint_root, prepare
+from orderlake.sources.partitioned import bucket
 from orderlake.sources.tables import SCHEMAS, table_path
 
 DONE_MARKER = "_SUCCESS"
+BUCKET = "bucket"
+BUCKETS = 32
+# Every so many batches all buckets are written, so a reader never looks further back.
+WHOLE_EVERY = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,35 +34,58 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _numbered(fs, folder, prefix: str) -> dict:
+    """Sub-folders named ``prefix=number``, by number."""
+    if not fs.exists(folder):
+        return {}
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(f"{prefix}=")]
+    return {int(p.getName().split("=", 1)[1]): p for p in found}
+
+
+def _done(spark: SparkSession, fs, batch) -> bool:
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch, DONE_MARKER))
+
+
 def committed_batches(spark: SparkSession, copy_root: str) -> list[int]:
-    """Batch ids whose merged copy finished writing, in ascending order."""
+    """Ids of the batches that changed the copy and finished writing, in ascending order."""
     fs, root = _fs(spark, copy_root)
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE_MARKER)):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(i for i, batch in _numbered(fs, root, "batch").items() if _done(spark, fs, batch))
 
 
-def current_copy(spark: SparkSession, copy_root: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest committed copy (optionally the newest one older than batch ``before``)."""
-    ids = [i for i in committed_batches(spark, copy_root) if before is None or i < before]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{copy_root}/batch={ids[-1]}")
+def bucket_folders(spark: SparkSession, copy_root: str, before: int | None = None) -> dict[int, str]:
+    """The newest committed folder of every bucket that has one."""
+    fs, root = _fs(spark, copy_root)
+    newest: dict[int, str] = {}
+    for i, batch in sorted(_numbered(fs, root, "batch").items(), reverse=True):
+        if (before is None or i < before) and _done(spark, fs, batch):
+            newest = {b: path.toString() for b, path in _numbered(fs, batch, BUCKET).items()} | newest
+            if i % WHOLE_EVERY == 0:
+                break
+    return newest
+
+
+def current_copy(spark: SparkSession, copy_root: str, schema: str, before: int | None = None,
+                 only: Sequence[int] | None = None) -> DataFrame:
+    """The copy as the committed batches left it (optionally those older than ``before``), or some of its buckets."""
+    folders = [path for b, path in bucket_folders(spark, copy_root, before).items() if only is None or b in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, copy_root: str, schema: str,
-                 keys: Sequence[str] = ("id",), order_by: Sequence[str] = BY_UPDATE) -> None:
-    """Merge one micro-batch into the copy and commit it under its batch id."""
+                 keys: Sequence[str] = ("id",), order_by: Sequence[str] = BY_UPDATE, buckets: int = BUCKETS) -> None:
+    """Merge one micro-batch into the buckets of its keys and commit them under its batch id.
+
+    The first key decides the bucket. A batch without rows writes nothing, unless it is one that writes the whole copy.
+    """
     spark = batch.sparkSession
-    previous = current_copy(spark, copy_root, schema, before=batch_id)
-    merged = latest_version(previous.unionByName(batch.select(*previous.columns)), list(keys), order_by)
-    merged.write.mode("overwrite").parquet(f"{copy_root}/batch={batch_id}")
+    place = bucket(keys[0], buckets)
+    whole = batch_id % WHOLE_EVERY == 0
+    touched = None if whole else [r[0] for r in batch.select(place).distinct().collect()]
+    if whole or touched:
+        previous = current_copy(spark, copy_root, schema, batch_id, touched)
+        merged = latest_version(previous.unionByName(batch.select(*previous.columns)), list(keys), order_by)
+        (merged.withColumn(BUCKET, place).repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(f"{copy_root}/batch={batch_id}"))
 
 
 def start_dimension_sync(stream: DataFrame, copy_root: str, checkpoint: str, schema: str,

@@ -1,10 +1,10 @@
 """Dispatch as a stream: emit each due, unlinked order once per link version.
 
 The order, customer and attribute version streams are read as one tagged stream. Each
-micro-batch appends its rows to per-table history folders (a replayed batch only adds
-copies, which the newest-version rule ignores), then a *tick* re-evaluates the due orders
-over the stored history and appends the ones not yet emitted with the same link version
-to the dispatch queue. A clock source gives every trigger a batch, so orders that fall due
+micro-batch is merged into current tables, which hold the newest version of every record, then
+a *tick* looks there for the due orders and appends the ones not yet emitted with the same link
+version to the dispatch queue. It reads the orders of two days and their links, however long the
+history is. A clock source gives every trigger a batch, so orders that fall due
 as the date moves are emitted without new input. The queue is append-only and holds only
 (order id, link version): a restart never emits a row twice, an order whose link is later
 deleted is emitted again with the newer link version, and names or contacts that arrive
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from orderlake.plans.dispatch import DISPATCH_AS_OF, order_links, orders_due, unlinked_due
 from orderlake.session import checkpoint_root, prepare
 from orderlake.sources.tables import SCHEMAS
-from orderlake.streaming.dimension_sync import stream_table
+from orderlake.streaming.dimension_sync import current_copy, stream_table, upsert_batch
 
-TABLES = ("order_versions", "customer_versions", "attribute_versions")
+# The tables and what names a record in each.
+TABLES = {"order_versions": ("id",), "customer_versions": ("id",), "attribute_versions": ("owner_id", "type", "key")}
 QUEUE_SCHEMA = "order_id string, link_version timestamp"
 DUE_COLUMNS = ("order_id", "link_version", "order_number", "fulfillment_date", "customer_name", "contact_name",
                "contact_email")
@@ -42,19 +43,16 @@ def tagged_stream(spark: SparkSession, base: str, max_files: int | None = None)
     return out
 
 
-def _history(spark: SparkSession, root: str, name: str) -> DataFrame:
-    from orderlake.streaming.dimension_sync import _fs
-    fs, path = _fs(spark, f"{root}/{name}")
-    if not fs.exists(path):
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
+def _current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return current_copy(spark, f"{root}/{name}", SCHEMAS[name])
 
 
-def land_batch(batch: DataFrame, history_root: str) -> None:
-    """Append one micro-batch's rows to the per-table history folders."""
-    for n in TABLES:
-        rows = batch.filter(F.col("table") == n).select(f"{n}.*")
-        rows.write.mode("append").parquet(f"{history_root}/{n}")
+def land_batch(batch: DataFrame, batch_id: int, current_root: str) -> None:
+    """Merge one micro-batch's rows into the current tables."""
+    batch = batch.persist()
+    for n, keys in TABLES.items():
+        upsert_batch(batch.filter(F.col("table") == n).select(f"{n}.*"), batch_id, f"{current_root}/{n}", SCHEMAS[n], keys)
+    batch.unpersist()
 
 
 def read_queue(spark: SparkSession, queue: str) -> DataFrame:
@@ -65,9 +63,9 @@ def read_queue(spark: SparkSession, queue: str) -> DataFrame:
     return spark.read.schema(QUEUE_SCHEMA).parquet(queue)
 
 
-def due_now(spark: SparkSession, history_root: str, as_of: dt.date) -> DataFrame:
-    """Orders due over the stored history, with their current link version."""
-    o, c, a = (_history(spark, history_root, n) for n in TABLES)
+def due_now(spark: SparkSession, current_root: str, as_of: dt.date) -> DataFrame:
+    """Orders due by the current tables, with their current link version."""
+    o, c, a = (_current(spark, current_root, n) for n in TABLES)
     links = order_links(a).select("order_id", "link_version")
     return orders_due(o, c, a, as_of).join(links, "order_id", "left").select(*DUE_COLUMNS)
 
@@ -78,30 +76,33 @@ def _same_emission(queue: DataFrame, due: DataFrame):
     return emitted, (due["order_id"] == emitted["_o"]) & due["link_version"].eqNullSafe(emitted["_v"])
 
 
-def emitted_due(spark: SparkSession, history_root: str, queue: str, as_of: dt.date) -> DataFrame:
-    """Due orders that were emitted with their current link version, as the history knows them now."""
-    due = due_now(spark, history_root, as_of)
+def emitted_due(spark: SparkSession, current_root: str, queue: str, as_of: dt.date) -> DataFrame:
+    """Due orders that were emitted with their current link version, as the current tables know them now."""
+    due = due_now(spark, current_root, as_of)
     return due.join(*_same_emission(read_queue(spark, queue), due), "left_semi")
 
 
-def dispatch_tick(spark: SparkSession, history_root: str, queue: str, as_of: dt.date | None = None) -> None:
+def dispatch_tick(spark: SparkSession, current_root: str, queue: str, as_of: dt.date | None = None) -> None:
     """Emit due orders not yet in the queue with their current link version; ``as_of`` defaults to today."""
     as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
-    o, a = (_history(spark, history_root, n) for n in ("order_versions", "attribute_versions"))
+    o, a = (_current(spark, current_root, n) for n in ("order_versions", "attribute_versions"))
+    # A current table has one row per order, so the dates can be looked up before anything is ranked.
+    o = o.filter(F.col("fulfillment_date").between(F.lit(as_of), F.lit(as_of + dt.timedelta(days=1))))
+    a = a.join(o.select(F.col("id").alias("owner_id")), "owner_id", "left_semi").select(a.columns)
     links = order_links(a).select("order_id", "link_version")
     due = unlinked_due(o, a, as_of).select(F.col("id").alias("order_id")).join(links, "order_id", "left")
     due.join(*_same_emission(read_queue(spark, queue), due), "left_anti").write.mode("append").parquet(queue)
 
 
-def start_orders_due_stream(stream: DataFrame, history_root: str, queue: str, checkpoint: str,
+def start_orders_due_stream(stream: DataFrame, current_root: str, queue: str, checkpoint: str,
                             as_of: dt.date | None = None, every: str | None = None):
     """Start the checkpointed stream: one run over what has arrived, or a trigger ``every`` interval ("1 hour").
 
     Without ``as_of`` each trigger looks for the orders due on its own date.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, history_root)
-        dispatch_tick(batch.sparkSession, history_root, queue, as_of)
+        land_batch(batch, batch_id, current_root)
+        dispatch_tick(batch.sparkSession, current_root, queue, as_of)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -112,7 +113,7 @@ def run_stream_orders_due(spark: SparkSession, base: str) -> DataFrame:
     import uuid
     prepare(spark)
     root = f"{checkpoint_root(spark)}/orders_due_stream/{uuid.uuid4().hex}"
-    q = start_orders_due_stream(tagged_stream(spark, base), f"{root}/history", f"{root}/queue",
+    q = start_orders_due_stream(tagged_stream(spark, base), f"{root}/current", f"{root}/queue",
                                 f"{root}/checkpoint", DISPATCH_AS_OF)
     q.awaitTermination()
-    return emitted_due(spark, f"{root}/history", f"{root}/queue", DISPATCH_AS_OF)
+    return emitted_due(spark, f"{root}/current", f"{root}/queue", DISPATCH_AS_OF)

@@ -82,6 +82,25 @@ def test_replayed_batch_leaves_copy_unchanged(spark, base, scratch):
         rows_of_spark(ds.current_copy(spark, root, schema))
 
 
+def test_a_batch_writes_only_the_buckets_of_its_keys(spark, base, scratch, monkeypatch):
+    schema, root = SCHEMAS["customer_versions"], os.path.join(scratch, "copy")
+    monkeypatch.setattr(ds, "WHOLE_EVERY", 3)
+    rows = read_table(spark, base, "customer_versions")
+    ds.upsert_batch(rows, 0, root, schema, buckets=8)
+    before = ds.bucket_folders(spark, root)
+    one = latest_version(rows, order_by=BY_UPDATE).orderBy("id").limit(1)
+    newer = one.withColumn("updated_at", one["updated_at"] + dt.timedelta(days=1)).withColumn("name", one["id"])
+    ds.upsert_batch(newer, 1, root, schema, buckets=8)
+    ds.upsert_batch(newer.limit(0), 2, root, schema, buckets=8)
+    after = ds.bucket_folders(spark, root)
+    assert len(before) == len(after) > 1 and sum(before[b] != after[b] for b in before) == 1
+    want = rows_of_spark(latest_version(rows.unionByName(newer), order_by=BY_UPDATE))
+    assert rows_of_spark(ds.current_copy(spark, root, schema)) == want
+    ds.upsert_batch(newer.limit(0), 3, root, schema, buckets=8)  # writes the whole copy again
+    assert all("batch=3" in path for path in ds.bucket_folders(spark, root).values())
+    assert rows_of_spark(ds.current_copy(spark, root, schema)) == want
+
+
 def test_orders_due_stream_emits_each_due_order_once(spark, scratch):
     """Orders arrive before the customers they name, newest versions first, with replays and restarts."""
     big = data_dir("sf0.1")
