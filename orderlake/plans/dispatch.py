@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import clean_enum, leading_number
 from orderlake.functions.values import json_text, sales_order_id
+from orderlake.operators.columns import filter_relative_dates
 from orderlake.operators.versions import BY_SYNC, BY_UPDATE, latest_attribute_rows, latest_of
 from orderlake.session import prepare, run_folder
 from orderlake.sources.tables import read_table
 
+# An order is due today and the day before its date.
+DUE_DAYS = (0, 1)
 DISPATCH_AS_OF = dt.date(2025, 11, 15)
 LINK_KEY = "wms-sales-order-id"
 PALLET_KEY = "pallet-status"
@@ -83,9 +86,8 @@ def unlinked_due(orders: DataFrame, attrs: DataFrame, as_of: dt.date) -> DataFra
 
     A latest link that is soft-deleted, or has no id, makes the order due again.
     """
-    o = latest_of(orders, DISPATCH_ORDER_COLUMNS, order_by=BY_UPDATE).filter(
-        (clean_enum("state") == "confirmed")
-        & F.col("fulfillment_date").between(F.lit(as_of), F.lit(as_of + dt.timedelta(days=1))))
+    newest = latest_of(orders, DISPATCH_ORDER_COLUMNS, order_by=BY_UPDATE).filter(clean_enum("state") == "confirmed")
+    o = filter_relative_dates(newest, "fulfillment_date", as_of, *DUE_DAYS)
     valid = order_links(attrs).filter("valid").select(F.col("order_id").alias("id"))
     return o.join(valid, "id", "left_anti")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.calendar import months_before
 from orderlake.functions.text import strip_ws
 from orderlake.functions.values import exact, rounded
+from orderlake.operators.rollups import value_changes
 from orderlake.session import prepare
 from orderlake.sources.tables import read_table
 
@@ -91,18 +92,13 @@ def agreement_changes(shipments: DataFrame, as_of: dt.date, months: int = 24, k:
     """
     since = months_before(as_of, months)
     rows = (shipments.filter(F.col("txn_date") >= F.lit(since))
-            .select(F.coalesce(F.col("item_id").cast("string"), F.lower("item_name")).alias("item_key"),
-                    "txn_date", "shipping_agreement").distinct())
-    w = Window.partitionBy("item_key").orderBy("txn_date", "shipping_agreement")
-    seq = rows.select("item_key", "txn_date", F.col("shipping_agreement").alias("to"),
-                      F.lag("shipping_agreement").over(w).alias("from"),
-                      F.row_number().over(w).alias("seq"))
-    changes = seq.filter(F.col("from").isNotNull() & F.col("to").isNotNull() & (F.col("from") != F.col("to")))
+            .select(F.coalesce(F.col("item_id").cast("string"), F.lower("item_name")).alias("item_key"), "txn_date", "shipping_agreement"))
+    changes = value_changes(rows, "item_key", "txn_date", "shipping_agreement")
     g = changes.groupBy("item_key").agg(
         F.count(F.lit(1)).alias("change_count"), F.max("txn_date").alias("last_change_date"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array("from", "to"))))).alias("agreements"),
         F.slice(F.sort_array(F.collect_list(F.struct(
-            "seq", F.concat(F.col("from"), F.lit(" -> "), F.col("to")).alias("t"))), asc=False), 1, latest)
+            "txn_date", "to", F.concat(F.col("from"), F.lit(" -> "), F.col("to")).alias("t"))), asc=False), 1, latest)
         .alias("recent"))
     out = g.select("item_key", "change_count", "last_change_date", "agreements",
                    F.transform("recent", lambda x: x["t"]).alias("latest_changes"))

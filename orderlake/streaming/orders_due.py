@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans.dispatch import DISPATCH_AS_OF, order_links, orders_due, unlinked_due
+from orderlake.operators.columns import filter_relative_dates
+from orderlake.plans.dispatch import DISPATCH_AS_OF, DUE_DAYS, order_links, orders_due, unlinked_due
 from orderlake.session import checkpoint_root, prepare
 from orderlake.sources.tables import SCHEMAS
 from orderlake.streaming.dimension_sync import current_copy, stream_table, upsert_batch
@@ -87,7 +88,7 @@ def dispatch_tick(spark: SparkSession, current_root: str, queue: str, as_of: dt.
     as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
     o, a = (_current(spark, current_root, n) for n in ("order_versions", "attribute_versions"))
     # A current table has one row per order, so the dates can be looked up before anything is ranked.
-    o = o.filter(F.col("fulfillment_date").between(F.lit(as_of), F.lit(as_of + dt.timedelta(days=1))))
+    o = filter_relative_dates(o, "fulfillment_date", as_of, *DUE_DAYS)
     a = a.join(o.select(F.col("id").alias("owner_id")), "owner_id", "left_semi").select(a.columns)
     links = order_links(a).select("order_id", "link_version")
     due = unlinked_due(o, a, as_of).select(F.col("id").alias("order_id")).join(links, "order_id", "left")
