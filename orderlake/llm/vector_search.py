@@ -10,6 +10,7 @@ Vectors of each length have pivots and files of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,27 @@ from orderlake.llm.groups import map_groups
 
 NEIGHBOURS = 5
 PIVOTS = 255
-FILES = 64
 ROWS_PER_FILE = 256
-POSTED = 8
 PART_ROWS = 8192
 QUERY_ROWS = 2048
-RERANK_SHARE = 0.04
-RERANK_LEAST = 1000
+
+
+@dataclass(frozen=True)
+class Effort:
+    """How much of the table a query looks at.
+
+    There are at most ``files`` inverted files. A vector is posted in those of its ``posted`` nearest pivots and a
+    query reads as many. Of a file's candidates the ``rerank_share`` nearest by footrule, at least ``rerank_least``,
+    are compared by cosine. Fewer files posted cost less and find less.
+    """
+    files: int = 64
+    posted: int = 8
+    rerank_share: float = 0.04
+    rerank_least: int = 1000
+
+
+# One file that is compared as a whole: the exact answer, at the cost of every pair of query and vector.
+EXACT = Effort(files=1, posted=1, rerank_share=1.0)
 
 
 def _places(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -37,7 +52,7 @@ def _places(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return places
 
 
-def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int]) -> DataFrame:
+def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int], effort: Effort) -> DataFrame:
     """A row per vector and file it belongs to; a length without pivots has no files."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,14 +60,14 @@ def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int
             for length in np.unique(lengths):
                 if length in pivots:
                     own = batch.take(pa.array(np.flatnonzero(lengths == length)))
-                    row, file = np.nonzero(_places(vectors.matrix(own.column("vector")), pivots[length][:files[length]]) < POSTED)
+                    row, file = np.nonzero(_places(vectors.matrix(own.column("vector")), pivots[length][:files[length]]) < effort.posted)
                     found = own.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(int(length) * FILES + file), *found.columns], ["file", *found.schema.names])
+                    yield pa.RecordBatch.from_arrays([pa.array(int(length) * effort.files + file), *found.columns], ["file", *found.schema.names])
 
     return rows.mapInArrow(run, rows.select(F.lit(0).cast("long").alias("file"), "*").schema)
 
 
-def _nearest(pivots: dict[int, np.ndarray], neighbours: int):
+def _nearest(pivots: dict[int, np.ndarray], neighbours: int, effort: Effort):
     """Per part of a file and block of queries: the best candidates of each query."""
     def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
         parts = table.column("part").to_numpy()
@@ -64,7 +79,7 @@ def _nearest(pivots: dict[int, np.ndarray], neighbours: int):
             if not len(queries) or not len(posts):
                 continue
             keys, places = rows.column("key").to_numpy(), _places(units, pivots[units.shape[1]])
-            keep = min(len(posts), max(RERANK_LEAST, int(len(posts) * RERANK_SHARE)))
+            keep = min(len(posts), max(effort.rerank_least, int(len(posts) * effort.rerank_share)))
             post_places, found = places[posts], []
             for q in queries:
                 footrule = np.abs(post_places - places[q]).sum(axis=1, dtype=np.int32)
@@ -80,12 +95,14 @@ def _nearest(pivots: dict[int, np.ndarray], neighbours: int):
     return run
 
 
-def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, query_rows: int = QUERY_ROWS) -> DataFrame:
+def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, query_rows: int = QUERY_ROWS,
+           effort: Effort = Effort()) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest rows of ``embeddings`` for each of ``queries``.
 
     Both hold ``vec_id`` and ``embedding``; a query never finds its own vec_id. Rows that
     ``vectors.usable`` leaves out take no part, and a query finds vectors of its own length. Equal scores are ordered by vec_id. Up to
-    ``ROWS_PER_FILE`` different vectors of a length are searched whole.
+    ``ROWS_PER_FILE`` different vectors of a length are searched whole, and with ``EXACT`` effort any number.
+    Repeated rows count as one vector under each of their ids, and an empty table gives no rows.
     """
     spark = embeddings.sparkSession
     empty = F.lit(None).cast("long").alias("label")
@@ -102,9 +119,9 @@ def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOU
     for row in lengths.withColumn("place", place).where(F.col("place") <= PIVOTS).orderBy("length", "place").select("length", "vector").collect():
         chosen.setdefault(row["length"], []).append(row["vector"])
     pivots = {length: vectors.matrix(pa.array(rows)) for length, rows in chosen.items()}
-    files = {length: min(FILES, max(1, counts[length] // ROWS_PER_FILE), len(rows)) for length, rows in pivots.items()}
-    posts = storage.written(_posted(distinct.select("key", "vector"), pivots, files), "postings")
-    probes = storage.written(_posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files), "probes")
+    files = {length: min(effort.files, max(1, counts[length] // ROWS_PER_FILE), len(rows)) for length, rows in pivots.items()}
+    posts = storage.written(_posted(distinct.select("key", "vector"), pivots, files, effort), "postings")
+    probes = storage.written(_posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files, effort), "probes")
     # A file's postings are split into parts and its queries into blocks; every block reads every part.
     sizes = F.broadcast(posts.groupBy("file").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
                         .join(probes.groupBy("file").agg(F.ceil(F.count("*") / query_rows).alias("blocks")), "file"))
@@ -115,7 +132,7 @@ def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOU
              .select(number, F.lit(False).alias("asks"), "key", "vector"))
     reads = (probes.join(sizes, "file").withColumn("i", every("parts")).withColumn("j", own("blocks"))
              .select(number, F.lit(True).alias("asks"), "key", "vector"))
-    near = map_groups(parts.unionByName(reads), "part", _nearest(pivots, neighbours), "query long, key long, score double")
+    near = map_groups(parts.unionByName(reads), "part", _nearest(pivots, neighbours, effort), "query long, key long, score double")
     near = near.groupBy("query", "key").agg(F.max("score").alias("score"))
     ids = distinct.select("key", F.explode("ids").alias("vec_id"))
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

@@ -95,6 +95,18 @@ def test_search_recall_and_ties(spark):
     assert twins == [6000, 6001] or set(twins) == {6000, 6001}
 
 
+def test_exact_search_equals_brute_force(spark):
+    # Made-up vectors without any groups, where the nearest one is hardly nearer than the others.
+    unit = np.random.default_rng(5).normal(size=(6000, 24)).astype("f4").astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in vector_search.search(table, table.where("vec_id % 50 = 0"), effort=vector_search.EXACT).collect()}
+    for k in range(0, 6000, 50):
+        score = unit @ unit[k]
+        score[k] = -2
+        assert [found[k, rank] for rank in range(1, 6)] == np.argsort(-score)[:5].tolist()
+
+
 def test_search_with_few_or_no_vectors(spark):
     few = spark.createDataFrame(made_up(3)[:3], SCHEMA)
     assert vector_search.search(few, few.where("vec_id = 0")).count() == 2
