@@ -1,6 +1,6 @@
 """Reference SQL for invoice drafts and the gap between orders and invoices."""
 
-from orderlake.plans.orderbook_sql import CURRENT_CUSTOMERS, CURRENT_FEE_ITEMS, CURRENT_LINE_ITEMS, CURRENT_ORDERS
+from orderlake.plans.orderbook_sql import CURRENT_CUSTOMERS, CURRENT_FEE_ITEMS, CURRENT_LINE_ITEMS, CURRENT_ORDERS, latest
 
 
 def _trimmed(c: str) -> str:
@@ -8,11 +8,13 @@ def _trimmed(c: str) -> str:
 
 
 _BOOK = f"""
-o AS ({CURRENT_ORDERS}), l AS ({CURRENT_LINE_ITEMS}), f AS ({CURRENT_FEE_ITEMS}), c AS ({CURRENT_CUSTOMERS})
+l AS ({CURRENT_LINE_ITEMS}), f AS ({CURRENT_FEE_ITEMS}), c AS ({CURRENT_CUSTOMERS})
 """
 
 BILLING_GAP = f"""
 WITH {_BOOK},
+o AS (SELECT id, lower({_trimmed('state')}) AS state, customer_id, fulfillment_date FROM order_versions
+      QUALIFY {latest('order_versions', tiebreak=('state', 'customer_id', 'fulfillment_date'))}),
 items AS (SELECT order_id, subtotal AS amount FROM l UNION ALL SELECT order_id, amount FROM f),
 worth AS (SELECT order_id, sum(amount) AS amount FROM items GROUP BY ALL),
 sent AS (
@@ -30,7 +32,7 @@ FROM sent FULL JOIN billed ON sent.cid = billed.cid AND sent.month = billed.mont
 """
 
 INVOICE_DRAFTS = f"""
-WITH {_BOOK},
+WITH {_BOOK}, o AS ({CURRENT_ORDERS}),
 items AS (
     SELECT order_id, 0 AS part, {{'kind': 'product', 'id': id, 'sku': variant_sku, 'description': product_name || ' ' || variant_name,
         'quantity': unit_quantity, 'subtotal': subtotal, 'tax': tax}} AS line FROM l
