@@ -218,6 +218,17 @@ def test_mined_verdicts_equal_a_count_of_all_combinations(spark):
         assert found == verdicts_by_counting([r[1:] for r in rows], support, confidence) and mined
 
 
+def test_a_combination_counts_however_many_tokens_its_urls_have(spark):
+    # "a" and "b" mean a block only together, and ten other tokens come with a block more often than either.
+    others = [f"often{i}" for i in range(10)]
+    rows = [(["a", "b", *others[:i % 10], *others[i % 10 + 1:]], "block") for i in range(40)]
+    rows += [([t], "allow") for t in ("a", "b") for _ in range(60)] + [([t], "allow") for t in others for _ in range(20)]
+    rows += [(["a", "b", "new"], None), (["a", *others[:1]], None)]
+    table = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    mined = [set(r[0]) for r in url_rules.mined_rules(table).collect()]
+    assert any(r <= {"a", "b", "new"} for r in mined) and not any(r <= {"a", "often0"} for r in mined if r != {"a", "often0"})
+
+
 def test_urls_with_many_shared_query_keys_end(spark):
     same = "&".join(f"k{i}={i}" for i in range(20))
     rng = random.Random(2)
