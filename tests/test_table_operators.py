@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -254,6 +255,9 @@ def test_similar_pairs_finds_every_pair_above_threshold(spark):
         got = {(r.query, r.name): r.score for r in pricing.similar_pairs(qf, nf, t).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    # Pairs are far more than names, so none may wait in a task for others.
+    plan = pricing.similar_pairs(qf, nf, 0.5)._jdf.queryExecution().toString()
+    assert not re.search(r"query#\d+, name#\d+\], functions=", plan)
 
 
 
