@@ -230,6 +230,11 @@ def _committed_runs(spark: SparkSession, root: str) -> list[str]:
     return sorted(done)
 
 
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root: str,
                run_id: str | None = None, imported: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Diff fresh state against the last committed run, scan ghosts, write change files, advance.
@@ -255,11 +260,12 @@ def daily_sync(spark: SparkSession, fresh: Mapping[str, DataFrame], state_root:
             base = spark.read.parquet(f"{last}/snapshot/{entity}")
             id_map = spark.read.parquet(f"{last}/id_map/{entity}")
         else:
-            base = spark.createDataFrame([], snap.schema)
-            id_map = spark.createDataFrame([], "source_id string, page_id string")
+            base = snap.limit(0)
+            id_map = snap.select(F.col("id").alias("source_id"), F.col("id").alias("page_id")).limit(0)
         if imported and entity in imported:
-            pages_now = imported[entity].select("source_id", "page_id")
-            id_map = id_map.join(pages_now, "source_id", "left_anti").unionByName(pages_now)
+            # Each step below reads the id map, so both are worked out once and kept.
+            pages_now = _kept(imported[entity].select("source_id", "page_id"), f"{run}/acknowledged/{entity}")
+            id_map = _kept(id_map.join(pages_now, "source_id", "left_anti").unionByName(pages_now), f"{run}/mapped/{entity}")
         diff = ops.snapshot_diff(snap, base, id_map, fields)
         ghosts = ops.ghost_keys(id_map, snap)
         # The diff is computed once and written; the change files, counts and id map are

@@ -103,3 +103,17 @@ def test_merged_activities_keep_every_flat_column(spark, base):
     assert rows_of_spark(merged.select(*flat.columns)) == rows_of_spark(flat)
     assert [r.note for r in merged.filter("activity_type = 'Call'").collect()] == ["note"]
     assert merged.filter("activity_type = ''").count() == flat.count() - 1
+
+
+def test_a_sync_works_acknowledged_pages_out_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def source(i):
+        seen.add(1)
+        return i
+
+    orders = spark.createDataFrame([("a", "x"), ("b", "y")], "id string, state string")
+    pages.daily_sync(spark, {"other": orders}, f"{tmp_path}/runs")
+    acknowledged = orders.select(F.udf(source)("id").alias("source_id"), F.concat(F.lit("page-"), "id").alias("page_id"))
+    counts = pages.daily_sync(spark, {"other": orders.filter("id = 'a'")}, f"{tmp_path}/runs", imported={"other": acknowledged}).first()
+    assert (counts["unchanged"], counts["ghost"], seen.value) == (1, 1, 2)
