@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections import Counter
@@ -71,6 +72,17 @@ def test_repeated_passages_equal_brute_force(documents, words):
     assert Counter((r["doc_id"], bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found) == expected
 
 
+def test_repeated_passages_come_with_the_text_that_is_left(spark, documents, words, tmp_path):
+    passage = words(90, 1)
+    # The last bytes of these two letters are equal, so the passage begins within them.
+    rows = [(1, f"one é{passage}", "x"), (2, f"two ĩ{passage}", "x"), (3, "whole é", "x"), (4, None, "x")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in passages.run_repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r["text"] for i, r in found.items()} == {1: "one ", 2: "two ", 3: "whole é", 4: ""}
+    assert [found[i]["kept_sha256"] for i in (1, 3)] == [hashlib.sha256(k).hexdigest() for k in (b"one \xc3", "whole é".encode())]
+    assert [(found[i]["n_bytes"], found[i]["n_removed"]) for i in (1, 3)] == [(len(rows[0][1].encode()), len(passage) + 1), (8, 0)]
+
+
 def test_pipeline_cuts_passages_of_over_fifty_words(spark, documents, words):
     # Made-up short words: 51 of them stay far below 400 bytes. The last pair has no spaces.
     short = lambda n, seed: " ".join(w[:4] for w in words(n, seed).split())
