Work the updates of a stored order copy out once (upsert_by_key)

Symptom: bringing the copy up to date ranked the whole order history again for every step that looked at the updates.
Evidence: 598,260 order versions led to 8,915,602 rows read and 857 MB shuffled; the plan ranked newest versions 11 times.
Fix: the updates are stored once, with the months that held each order before; finding the months to rewrite, merging and reporting changes read that table.
Effect: at 1 GB of input CPU 979 -> 536 s, shuffle 7.05 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 1.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3526 -> 1762 s, shuffle 48.73 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 40.98 -> 8.11 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 856 -> 639 s, shuffle 7.27 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 1.34 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.versions import latest_version
-from orderlake.session import run_folder
 from orderlake.sources.history import MONTH, month_text
-from orderlake.sources.partitioned import read_partitions, upsert_partitions
+from orderlake.sources.partitioned import HELD_IN, read_partitions, upsert_partitions
 from orderlake.sources.tables import SCHEMAS
 
 COPY_SCHEMA = f"{SCHEMAS['order_versions']}, {MONTH} string"
@@ -24,11 +23,6 @@ def update_copy(path: str, orders: DataFrame) -> DataFrame:
 
     Returns the whole copy; ``change`` says whether an order was replaced, added or kept.
     """
-    spark = orders.sparkSession
-    updates = current_by_month(orders)
-    before = read_partitions(spark, path, COPY_SCHEMA, MONTH).select("id", F.lit("replaced").alias("change"))
-    changes = run_folder(spark, "order_copy_changes")
-    updates.select("id").join(before, "id", "left").fillna("added", ["change"]).write.parquet(changes)
-    upsert_partitions(path, COPY_SCHEMA, updates, MONTH)
-    changed = spark.read.schema("id string, change string").parquet(changes)
-    return read_partitions(spark, path, COPY_SCHEMA, MONTH).join(changed, "id", "left").fillna("kept", ["change"])
+    updates = upsert_partitions(path, COPY_SCHEMA, current_by_month(orders), MONTH)
+    changed = updates.select("id", F.when(F.col(HELD_IN).isNull(), "added").otherwise("replaced").alias("change"))
+    return read_partitions(orders.sparkSession, path, COPY_SCHEMA, MONTH).join(changed, "id", "left").fillna("kept", ["change"])

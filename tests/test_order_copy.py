@@ -33,6 +33,23 @@ def test_copy_knows_what_changed(spark):
         ("a", "open", "2025-01", "kept"), ("b", "complete", "2025-01", "replaced"), ("c", "open", "none", "added")]
 
 
+def test_an_update_reads_the_orders_once(spark):
+    path, read = run_folder(spark, "test_copy"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    day = dt.datetime(2025, 1, 1)
+    table = spark.createDataFrame([(i, day, None) for i in ("a", "b", None)], "id string, synced_at timestamp, fulfillment_date date").unionByName(
+        spark.createDataFrame([], SCHEMAS["order_versions"]), allowMissingColumns=True).select(column_names("order_versions"))
+    for times, change in ((1, "added"), (2, "replaced")):
+        found = order_copy.update_copy(path, table.mapInArrow(counted, table.schema))
+        assert sorted((r["id"], r["change"]) for r in found.collect()) == [("a", change), ("b", change)]
+        assert read.value == 3 * times
+
+
 def test_only_touched_months_are_rewritten(spark):
     path = run_folder(spark, "test_copy")
     upsert_partitions(path, SCHEMA, spark.createDataFrame([("a", 1, "2025-01"), ("b", 1, "2025-02"), ("c", 1, "2025-03"), ("d", 1, "2025-03")], SCHEMA), MONTH)
@@ -53,7 +70,8 @@ def test_updates_that_stopped_half_way_can_run_again(spark):
     upsert_partitions(path, SCHEMA, spark.createDataFrame([("a", 1, "2025-01"), ("b", 1, "2025-02")], SCHEMA), MONTH)
     # As if the new month of b had been written and its old one had not.
     spark.createDataFrame([("b", 2, "2025-03")], SCHEMA).write.mode("append").partitionBy(MONTH).parquet(path)
-    upsert_partitions(path, SCHEMA, spark.createDataFrame([("b", 2, "2025-03")], SCHEMA), MONTH)
+    applied = upsert_partitions(path, SCHEMA, spark.createDataFrame([("b", 2, "2025-03")], SCHEMA), MONTH)
+    assert [(r["id"], sorted(r["held_in"])) for r in applied.collect()] == [("b", ["2025-02", "2025-03"])]
     assert rows_of_spark(read_partitions(spark, path, SCHEMA, MONTH)) == [("a", 1, "2025-01"), ("b", 2, "2025-03")]
 
 
