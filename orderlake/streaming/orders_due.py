@@ -1,11 +1,11 @@
 """Dispatch as a stream: emit each due, unlinked order once per link version.
 
 The order, customer and attribute version streams are read as one tagged stream. Each
-micro-batch is merged into current tables, which hold the newest version of every record, then
-a *tick* looks there for the due orders and appends the ones not yet emitted with the same link
-version to the dispatch queue. It reads the orders of two days and their links, however long the
-history is. A clock source gives every trigger a batch, so orders that fall due
-as the date moves are emitted without new input. The queue is append-only and holds only
+micro-batch is merged into current tables, which hold the newest version of every order, customer
+and attribute that dispatch looks at. Then a *tick* looks there for the due orders and appends the
+ones not yet emitted with the same link version to the dispatch queue. It reads the orders of two
+days and their links, however long the history is. A clock source gives every trigger a batch, so
+orders that fall due as the date moves are emitted without new input. The queue is append-only and holds only
 (order id, link version): a restart never emits a row twice, an order whose link is later
 deleted is emitted again with the newer link version, and names or contacts that arrive
 after an order was emitted still reach its row, which is read from the current state.
@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.columns import filter_relative_dates
-from orderlake.plans.dispatch import DISPATCH_AS_OF, DUE_DAYS, order_links, orders_due, unlinked_due
+from orderlake.operators.versions import BY_UPDATE
+from orderlake.plans.dispatch import (DISPATCH_AS_OF, DISPATCH_ORDER_COLUMNS, DUE_DAYS, LINK_KEY, PALLET_KEY, order_links, orders_due,
+                                      unlinked_due)
 from orderlake.session import checkpoint_root, prepare
 from orderlake.sources.tables import SCHEMAS
 from orderlake.streaming.dimension_sync import current_copy, stream_table, upsert_batch
@@ -49,8 +51,9 @@ def _current(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def land_batch(batch: DataFrame, batch_id: int, current_root: str) -> None:
-    """Merge one micro-batch's rows into the current tables."""
-    batch = batch.persist()
+    """Merge one micro-batch's rows into the current tables, leaving out attributes that dispatch never looks at."""
+    attribute = F.col("attribute_versions")
+    batch = batch.filter(attribute.isNull() | attribute["key"].isin(LINK_KEY, PALLET_KEY)).persist()
     for n, keys in TABLES.items():
         upsert_batch(batch.filter(F.col("table") == n).select(f"{n}.*"), batch_id, f"{current_root}/{n}", SCHEMAS[n], keys)
     batch.unpersist()
@@ -64,11 +67,16 @@ def read_queue(spark: SparkSession, queue: str) -> DataFrame:
     return spark.read.schema(QUEUE_SCHEMA).parquet(queue)
 
 
+def _around(orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current orders with a due date. There is one row per order, so dates can be looked up before anything is ranked."""
+    return filter_relative_dates(orders, "fulfillment_date", as_of, *DUE_DAYS)
+
+
 def due_now(spark: SparkSession, current_root: str, as_of: dt.date) -> DataFrame:
     """Orders due by the current tables, with their current link version."""
     o, c, a = (_current(spark, current_root, n) for n in TABLES)
     links = order_links(a).select("order_id", "link_version")
-    return orders_due(o, c, a, as_of).join(links, "order_id", "left").select(*DUE_COLUMNS)
+    return orders_due(_around(o, as_of), c, a, as_of).join(links, "order_id", "left").select(*DUE_COLUMNS)
 
 
 def _same_emission(queue: DataFrame, due: DataFrame):
@@ -87,12 +95,14 @@ def dispatch_tick(spark: SparkSession, current_root: str, queue: str, as_of: dt.
     """Emit due orders not yet in the queue with their current link version; ``as_of`` defaults to today."""
     as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
     o, a = (_current(spark, current_root, n) for n in ("order_versions", "attribute_versions"))
-    # A current table has one row per order, so the dates can be looked up before anything is ranked.
-    o = filter_relative_dates(o, "fulfillment_date", as_of, *DUE_DAYS)
-    a = a.join(o.select(F.col("id").alias("owner_id")), "owner_id", "left_semi").select(a.columns)
+    # Both are looked at twice, and they are as small as two days of orders.
+    o = _around(o, as_of).select("id", *BY_UPDATE, *DISPATCH_ORDER_COLUMNS).persist()
+    a = a.join(o.select(F.col("id").alias("owner_id")), "owner_id", "left_semi").select(a.columns).persist()
     links = order_links(a).select("order_id", "link_version")
     due = unlinked_due(o, a, as_of).select(F.col("id").alias("order_id")).join(links, "order_id", "left")
     due.join(*_same_emission(read_queue(spark, queue), due), "left_anti").write.mode("append").parquet(queue)
+    o.unpersist()
+    a.unpersist()
 
 
 def start_orders_due_stream(stream: DataFrame, current_root: str, queue: str, checkpoint: str,

@@ -9,6 +9,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.versions import BY_UPDATE, latest_version
 from orderlake.plans import dispatch
@@ -128,3 +129,25 @@ def test_orders_due_stream_emits_each_due_order_once(spark, scratch):
         dispatch.order_links(a).select("order_id", "link_version"), "order_id", "left")
     want = rows_of_spark(due.select(*od.DUE_COLUMNS))
     assert want and rows_of_spark(od.emitted_due(spark, root + "/history", root + "/queue", as_of)) == want
+
+
+def test_dispatch_keeps_and_ranks_only_what_it_looks_at(spark, scratch):
+    at, day = dt.datetime(2025, 11, 1), dispatch.DISPATCH_AS_OF
+    rows = {
+        "order_versions": ("id string, updated_at timestamp, state string, fulfillment_date date",
+                           [("a", at, "confirmed", day), ("b", at, "confirmed", day), ("c", at, "confirmed", None), (None, at, "confirmed", day)]),
+        "customer_versions": ("id string, updated_at timestamp", [("k", at), (None, at)]),
+        "attribute_versions": ("owner_id string, updated_at timestamp, type string, key string, value string",
+                               [("a", at, "order", dispatch.LINK_KEY, '"7"'), ("k", at, "customer", dispatch.PALLET_KEY, '"x"'),
+                                ("b", at, "order", "other", '"7"'), ("b", at, "order", None, '"7"'), (None, at, "order", dispatch.LINK_KEY, '"7"')])}
+    batch = spark.createDataFrame([("clock",)], "table string")
+    for name, (schema, values) in rows.items():
+        table = spark.createDataFrame([], SCHEMAS[name]).unionByName(spark.createDataFrame(values, schema), allowMissingColumns=True)
+        batch = batch.unionByName(table.select(F.lit(name).alias("table"), F.struct("*").alias(name)), allowMissingColumns=True)
+    od.land_batch(batch, 0, scratch + "/current")
+    kept = ds.current_copy(spark, scratch + "/current/attribute_versions", SCHEMAS["attribute_versions"])
+    assert {r["key"] for r in kept.collect()} == {dispatch.LINK_KEY, dispatch.PALLET_KEY}
+    od.dispatch_tick(spark, scratch + "/current", scratch + "/queue", day)
+    assert {tuple(r) for r in od.read_queue(spark, scratch + "/queue").collect()} == {("b", None), (None, None)}
+    due = od.due_now(spark, scratch + "/current", day)
+    assert "GreaterThanOrEqual(fulfillment_date" in due._jdf.queryExecution().sparkPlan().toString()
