Add up rank distances in short numbers and one matrix (op10_vector_search)

Symptom: two thirds of the CPU time went to Python, most of it to comparing orders of pivots.
Evidence: 51,282 vectors took 1880 CPU seconds a GB, 1256 of them in Python; each query made two new matrices and summed them in a wider type.
Fix: the distances fit 16 bits and are summed so over whole rows, and all queries of a file share one matrix.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 463 -> 290 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 8369 -> 3526 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.05 GB, longest task 231 -> 100 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 0.6 GB of input CPU 473 -> 252 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -20,7 +20,7 @@ from orderlake.llm import storage, vectors
 from orderlake.llm.groups import map_groups
 
 NEIGHBOURS = 5
-PIVOTS = 255
+PIVOTS = 255  # The footrule distance of two orders is at most half the square of this, which fits 16 bits.
 ROWS_PER_FILE = 256
 PART_ROWS = 8192
 QUERY_ROWS = 2048
@@ -52,6 +52,15 @@ def _places(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return places
 
 
+def _footrules(orders: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
+    """For each row of ``asked`` its footrule distance to all rows of ``orders``. Rows hold the places of the pivots."""
+    by_pivot = np.ascontiguousarray(orders.T)  # so that sums add up whole rows
+    gaps = np.empty_like(by_pivot)  # shared by all, as a new matrix for each takes longer than its sum
+    for places in asked:
+        np.abs(np.subtract(by_pivot, places[:, None], out=gaps), out=gaps)
+        yield gaps.sum(axis=0, dtype=np.int16).astype(np.int32)
+
+
 def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int], effort: Effort) -> DataFrame:
     """A row per vector and file it belongs to; a length without pivots has no files."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +89,8 @@ def _nearest(pivots: dict[int, np.ndarray], neighbours: int, effort: Effort):
                 continue
             keys, places = rows.column("key").to_numpy(), _places(units, pivots[units.shape[1]])
             keep = min(len(posts), max(effort.rerank_least, int(len(posts) * effort.rerank_share)))
-            post_places, found = places[posts], []
-            for q in queries:
-                footrule = np.abs(post_places - places[q]).sum(axis=1, dtype=np.int32)
+            found = []
+            for q, footrule in zip(queries, _footrules(places[posts], places[queries])):
                 best = posts[np.argpartition(footrule, keep - 1)[:keep]]
                 cosine = units[best] @ units[q]
                 # The query's own vector may take one of the places, and equal scores go on by id later.

@@ -107,6 +107,14 @@ def test_exact_search_equals_brute_force(spark):
         assert [found[k, rank] for rank in range(1, 6)] == np.argsort(-score)[:5].tolist()
 
 
+def test_footrule_distances_of_the_farthest_orders():
+    rng, first = np.random.default_rng(6), np.arange(vector_search.PIVOTS, dtype=np.int16)
+    orders = np.stack([first, first[::-1], *(rng.permutation(first) for _ in range(50))])
+    found = np.stack([*vector_search._footrules(orders, orders[:5])])
+    plain = np.abs(orders[:5, None].astype(int) - orders[None]).sum(axis=2)
+    assert found.dtype == np.int32 and (found == plain).all() and found.max() == vector_search.PIVOTS**2 // 2
+
+
 def test_search_with_few_or_no_vectors(spark):
     few = spark.createDataFrame(made_up(3)[:3], SCHEMA)
     assert vector_search.search(few, few.where("vec_id = 0")).count() == 2
