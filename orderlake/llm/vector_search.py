Store a vector once for all its files of the search index (op10_vector_search)

Symptom: the index was written with a full copy of every vector for each of its eight files.
Evidence: 51,282 vectors became 410,256 stored rows, and 1,197,954 rows were read in all.
Fix: a vector is stored once with the list of its files, and copied to them where the index is read.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 463 -> 290 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 8369 -> 3526 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.05 GB, longest task 231 -> 100 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 0.6 GB of input CPU 473 -> 252 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -62,7 +62,7 @@ def _footrules(orders: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int], effort: Effort) -> DataFrame:
-    """A row per vector and file it belongs to; a length without pivots has no files."""
+    """``rows`` with the ``files`` that each vector belongs to; vectors of a length without pivots drop out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("vector").value_lengths().to_numpy()
@@ -70,10 +70,11 @@ def _posted(rows: DataFrame, pivots: dict[int, np.ndarray], files: dict[int, int
                 if length in pivots:
                     own = batch.take(pa.array(np.flatnonzero(lengths == length)))
                     row, file = np.nonzero(_places(vectors.matrix(own.column("vector")), pivots[length][:files[length]]) < effort.posted)
-                    found = own.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(int(length) * effort.files + file), *found.columns], ["file", *found.schema.names])
+                    starts = np.searchsorted(row, np.arange(len(own) + 1)).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(int(length) * effort.files + file))
+                    yield pa.RecordBatch.from_arrays([lists, *own.columns], ["files", *own.schema.names])
 
-    return rows.mapInArrow(run, rows.select(F.lit(0).cast("long").alias("file"), "*").schema)
+    return rows.mapInArrow(run, rows.select(F.array(F.lit(0).cast("long")).alias("files"), "*").schema)
 
 
 def _nearest(pivots: dict[int, np.ndarray], neighbours: int, effort: Effort):
@@ -128,8 +129,10 @@ def search(embeddings: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOU
         chosen.setdefault(row["length"], []).append(row["vector"])
     pivots = {length: vectors.matrix(pa.array(rows)) for length, rows in chosen.items()}
     files = {length: min(effort.files, max(1, counts[length] // ROWS_PER_FILE), len(rows)) for length, rows in pivots.items()}
-    posts = storage.written(_posted(distinct.select("key", "vector"), pivots, files, effort), "postings")
-    probes = storage.written(_posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files, effort), "probes")
+    # A vector is stored once, and copied to its files where they are read.
+    by_file = [F.explode("files").alias("file"), "key", "vector"]
+    posts = storage.written(_posted(distinct.select("key", "vector"), pivots, files, effort), "postings").select(by_file)
+    probes = storage.written(_posted(asked.select("key", "vector").dropDuplicates(["key"]), pivots, files, effort), "probes").select(by_file)
     # A file's postings are split into parts and its queries into blocks; every block reads every part.
     sizes = F.broadcast(posts.groupBy("file").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
                         .join(probes.groupBy("file").agg(F.ceil(F.count("*") / query_rows).alias("blocks")), "file"))

@@ -115,6 +115,15 @@ def test_footrule_distances_of_the_farthest_orders():
     assert found.dtype == np.int32 and (found == plain).all() and found.max() == vector_search.PIVOTS**2 // 2
 
 
+def test_a_vector_is_stored_once_for_all_its_files(spark):
+    rng = np.random.default_rng(7)
+    pivots, rows = rng.normal(size=(20, 8)), rng.normal(size=(100, 8))
+    table = spark.createDataFrame([*((i, v.tolist()) for i, v in enumerate(rows)), (100, [1.0])], "key long, vector array<double>")
+    found = vector_search._posted(table, {8: pivots}, {8: 16}, vector_search.Effort(files=32, posted=3)).collect()
+    nearest = np.argsort(-(rows @ pivots[:16].T), axis=1)[:, :3]
+    assert sorted((r["key"], sorted(r["files"])) for r in found) == [(i, sorted((8 * 32 + n).tolist())) for i, n in enumerate(nearest)]
+
+
 def test_search_with_few_or_no_vectors(spark):
     few = spark.createDataFrame(made_up(3)[:3], SCHEMA)
     assert vector_search.search(few, few.where("vec_id = 0")).count() == 2
